@@ -1,0 +1,8 @@
+SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_net_profit) AS sum_agg
+FROM store_sales
+JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN item ON ss_item_sk = i_item_sk
+WHERE i_manufact_id = 542 AND d_moy = 11
+GROUP BY d_year, i_brand_id, i_brand
+ORDER BY d_year NULLS LAST, sum_agg DESC NULLS FIRST, brand_id NULLS LAST, brand NULLS LAST
+LIMIT 100

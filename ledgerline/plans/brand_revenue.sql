@@ -1,0 +1,8 @@
+SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS ext_price
+FROM store_sales
+JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN item ON ss_item_sk = i_item_sk
+WHERE i_manager_id = 1 AND d_moy = 12 AND d_year = 2000
+GROUP BY d_year, i_brand, i_brand_id
+ORDER BY d_year NULLS LAST, ext_price DESC NULLS FIRST, brand_id NULLS LAST, brand NULLS LAST
+LIMIT 100

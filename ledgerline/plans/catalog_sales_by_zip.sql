@@ -1,0 +1,11 @@
+SELECT ca_zip, sum(cs_sales_price) AS sales_price
+FROM catalog_sales
+JOIN customer_dim ON cs_bill_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN date_dim ON cs_sold_date_sk = d_date_sk
+WHERE (substr(ca_zip, 1, 5) IN ('85669','86197','88274','83405','86475','85392','85460','80348','81792')
+       OR ca_state IN ('CA','WA','GA') OR cs_sales_price > 500)
+  AND d_qoy = 2 AND d_year = 2001
+GROUP BY ca_zip
+ORDER BY ca_zip NULLS LAST
+LIMIT 100

@@ -1,0 +1,8 @@
+SELECT d_year, i_category_id, i_category, sum(ss_ext_sales_price) AS total
+FROM store_sales
+JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN item ON ss_item_sk = i_item_sk
+WHERE i_manager_id = 1 AND d_moy = 11 AND d_year = 2000
+GROUP BY d_year, i_category_id, i_category
+ORDER BY total DESC NULLS FIRST, d_year NULLS LAST, i_category_id NULLS LAST, i_category NULLS LAST
+LIMIT 100

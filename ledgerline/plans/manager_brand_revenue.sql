@@ -1,0 +1,8 @@
+SELECT i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS ext_price
+FROM store_sales
+JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN item ON ss_item_sk = i_item_sk
+WHERE i_manager_id = 30 AND d_moy = 11 AND d_year = 1998
+GROUP BY i_brand, i_brand_id
+ORDER BY ext_price DESC NULLS FIRST, brand_id NULLS LAST, brand NULLS LAST
+LIMIT 100

@@ -1,0 +1,12 @@
+SELECT ca_zip, ca_state, sum(ws_sales_price) AS sales_price
+FROM web_sales
+JOIN customer_dim ON ws_bill_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN date_dim ON ws_sold_date_sk = d_date_sk
+JOIN item ON ws_item_sk = i_item_sk
+WHERE (substr(ca_zip, 1, 5) IN ('85669','86197','88274','83405','86475','85392','85460','80348','81792')
+       OR i_item_id IN (SELECT i_item_id FROM item WHERE i_item_sk IN (2,3,5,7,11,13,17,19,23,29)))
+  AND d_qoy = 1 AND d_year = 1998
+GROUP BY ca_zip, ca_state
+ORDER BY ca_zip NULLS LAST, ca_state NULLS LAST
+LIMIT 100

@@ -1,0 +1,8 @@
+"""Incremental operation.
+
+The warehouse workload is batch: every table load is an overwrite and every
+analysis is a bounded query over the tables as they are. No job keeps
+streaming state, so this package holds no operators. A new day of sales is
+added by rerunning :func:`ledgerline.plans.layout.load_partitioned_facts`,
+which replaces whole date partitions and is safe to repeat.
+"""

@@ -1,0 +1,84 @@
+"""Compare a Spark job with its DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import importlib
+import math
+import os
+import pkgutil
+
+import duckdb
+
+import ledgerline.plans
+from ledgerline.schema import CORE_TABLES
+
+
+def find_job(name: str):
+    for info in pkgutil.iter_modules(ledgerline.plans.__path__):
+        module = importlib.import_module(f"ledgerline.plans.{info.name}")
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+def oracle_names() -> list[str]:
+    folder = os.path.dirname(ledgerline.plans.__file__)
+    return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))
+
+
+def run_duckdb(sql: str, root: str):
+    con = duckdb.connect()
+    for table in CORE_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (decimal.Decimal, float)):
+        f = float(v)
+        if math.isnan(f):
+            return "nan"
+        return round(f, 4)
+    if isinstance(v, (datetime.date, datetime.datetime)):
+        return v.isoformat()[:10]
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-3):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
+def compare(spark, name: str, root: str):
+    """Return (spark columns, duckdb columns, spark rows, duckdb rows), normalised."""
+    df = find_job(name)(spark, root)
+    sql = ledgerline.plans.reference_sql(name)
+    got = normalised(tuple(r) for r in df.collect())
+    names, rows = run_duckdb(sql, root)
+    return df.columns, names, got, normalised(rows)

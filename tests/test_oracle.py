@@ -1,0 +1,13 @@
+"""Every analysis with a DuckDB statement returns exactly that statement's rows."""
+
+import pytest
+
+from tests.oracle import close, compare, oracle_names
+
+
+@pytest.mark.parametrize("name", oracle_names())
+def test_matches_duckdb(spark, sf001, name):
+    spark_cols, duck_cols, got, want = compare(spark, name, sf001)
+    assert [c.lower() for c in spark_cols] == [c.lower() for c in duck_cols]
+    assert len(got) == len(want)
+    assert close(got, want), (got[:5], want[:5])
