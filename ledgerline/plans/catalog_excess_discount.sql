@@ -1,0 +1,11 @@
+SELECT sum(cs_ext_discount_amt) AS excess_discount_amount
+FROM catalog_sales
+JOIN item ON i_item_sk = cs_item_sk
+JOIN date_dim ON d_date_sk = cs_sold_date_sk
+WHERE i_manufact_id = 394
+  AND d_date BETWEEN DATE '2000-02-23' AND DATE '2000-02-23' + INTERVAL 90 DAY
+  AND cs_ext_discount_amt > (
+    SELECT 1.3 * avg(cs_ext_discount_amt)
+    FROM catalog_sales c2 JOIN date_dim d2 ON d2.d_date_sk = c2.cs_sold_date_sk
+    WHERE c2.cs_item_sk = i_item_sk
+      AND d2.d_date BETWEEN DATE '2000-02-23' AND DATE '2000-02-23' + INTERVAL 90 DAY)

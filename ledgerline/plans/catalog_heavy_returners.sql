@@ -1,0 +1,20 @@
+WITH ctr AS (
+  SELECT cr_returning_customer_sk AS ctr_customer_sk, ca_state AS ctr_state, sum(cr_return_amt_inc_tax) AS ctr_total_return
+  FROM catalog_returns
+  JOIN date_dim ON cr_returned_date_sk = d_date_sk
+  JOIN customer_address ON cr_returning_addr_sk = ca_address_sk
+  WHERE d_year = 1999
+  GROUP BY cr_returning_customer_sk, ca_state
+)
+SELECT c_customer_id, c_salutation, c_first_name, c_last_name, ca_street_number, ca_street_name, ca_street_type,
+       ca_suite_number, ca_city, ca_county, ca_state, ca_zip, ca_country, ca_gmt_offset, ca_location_type, ctr_total_return
+FROM ctr ctr1
+JOIN customer_dim ON ctr1.ctr_customer_sk = c_customer_sk
+JOIN customer_address ON ca_address_sk = c_current_addr_sk
+WHERE ctr1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr ctr2 WHERE ctr1.ctr_state = ctr2.ctr_state)
+  AND ca_state = 'IA'
+ORDER BY c_customer_id NULLS LAST, c_salutation NULLS LAST, c_first_name NULLS LAST, c_last_name NULLS LAST,
+         ca_street_number NULLS LAST, ca_street_name NULLS LAST, ca_street_type NULLS LAST, ca_suite_number NULLS LAST,
+         ca_city NULLS LAST, ca_county NULLS LAST, ca_state NULLS LAST, ca_zip NULLS LAST, ca_country NULLS LAST,
+         ca_gmt_offset NULLS LAST, ca_location_type NULLS LAST, ctr_total_return NULLS LAST
+LIMIT 100

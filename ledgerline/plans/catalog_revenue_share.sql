@@ -1,0 +1,13 @@
+WITH per_item AS (
+  SELECT i_item_id, i_item_desc, i_category, i_class, i_current_price, sum(cs_ext_sales_price) AS itemrevenue
+  FROM catalog_sales
+  JOIN item ON cs_item_sk = i_item_sk
+  JOIN date_dim ON cs_sold_date_sk = d_date_sk
+  WHERE i_category IN ('Children','Electronics','Home') AND d_date BETWEEN DATE '1999-02-21' AND DATE '1999-02-21' + INTERVAL 30 DAY
+  GROUP BY i_item_id, i_item_desc, i_category, i_class, i_current_price
+)
+SELECT i_item_id, i_item_desc, i_category, i_class, i_current_price, itemrevenue,
+       CAST(itemrevenue * 100 AS DOUBLE) / NULLIF(CAST(sum(itemrevenue) OVER (PARTITION BY i_class) AS DOUBLE), 0) AS revenueratio
+FROM per_item
+ORDER BY i_category NULLS LAST, i_class NULLS LAST, i_item_id NULLS LAST, i_item_desc NULLS LAST, revenueratio NULLS LAST, i_current_price NULLS LAST
+

@@ -1,0 +1,18 @@
+WITH ssales AS (
+  SELECT c_last_name, c_first_name, s_store_name, ca_state, s_state, i_color, i_current_price, i_manager_id,
+         i_units, i_size, sum(ss_net_paid_inc_tax) AS netpaid
+  FROM store_sales
+  JOIN store_returns ON ss_ticket_number = sr_ticket_number AND ss_item_sk = sr_item_sk
+  JOIN store ON ss_store_sk = s_store_sk
+  JOIN item ON ss_item_sk = i_item_sk
+  JOIN customer_dim ON ss_customer_sk = c_customer_sk
+  JOIN customer_address ON c_current_addr_sk = ca_address_sk AND ca_zip = s_zip
+  WHERE c_birth_country <> upper(ca_country) AND s_market_id = 8
+  GROUP BY c_last_name, c_first_name, s_store_name, ca_state, s_state, i_color, i_current_price, i_manager_id, i_units, i_size
+)
+SELECT c_last_name, c_first_name, s_store_name, sum(netpaid) AS paid
+FROM ssales
+WHERE i_color = 'dim'
+GROUP BY c_last_name, c_first_name, s_store_name
+HAVING sum(netpaid) > (SELECT 0.05 * avg(netpaid) FROM ssales)
+ORDER BY c_last_name NULLS LAST, c_first_name NULLS LAST, s_store_name NULLS LAST, paid NULLS LAST

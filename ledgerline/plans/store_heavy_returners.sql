@@ -1,0 +1,14 @@
+WITH ctr AS (
+  SELECT sr_customer_sk AS ctr_customer_sk, sr_store_sk AS ctr_store_sk, sum(sr_return_tax) AS ctr_total_return
+  FROM store_returns JOIN date_dim ON sr_returned_date_sk = d_date_sk
+  WHERE d_year = 1999
+  GROUP BY sr_customer_sk, sr_store_sk
+)
+SELECT c_customer_id
+FROM ctr ctr1
+JOIN store ON s_store_sk = ctr1.ctr_store_sk
+JOIN customer_dim ON ctr1.ctr_customer_sk = c_customer_sk
+WHERE ctr1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr ctr2 WHERE ctr1.ctr_store_sk = ctr2.ctr_store_sk)
+  AND s_state = 'MI'
+ORDER BY c_customer_id NULLS LAST
+LIMIT 100

@@ -1,0 +1,20 @@
+WITH ctr AS (
+  SELECT wr_returning_customer_sk AS ctr_customer_sk, ca_state AS ctr_state, sum(wr_return_amt) AS ctr_total_return
+  FROM web_returns
+  JOIN date_dim ON wr_returned_date_sk = d_date_sk
+  JOIN customer_address ON wr_returning_addr_sk = ca_address_sk
+  WHERE d_year = 2002
+  GROUP BY wr_returning_customer_sk, ca_state
+)
+SELECT c_customer_id, c_salutation, c_first_name, c_last_name, c_preferred_cust_flag, c_birth_day, c_birth_month,
+       c_birth_year, c_birth_country, c_login, c_email_address, c_last_review_date_sk, ctr_total_return
+FROM ctr ctr1
+JOIN customer_dim ON ctr1.ctr_customer_sk = c_customer_sk
+JOIN customer_address ON ca_address_sk = c_current_addr_sk
+WHERE ctr1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr ctr2 WHERE ctr1.ctr_state = ctr2.ctr_state)
+  AND ca_state = 'OH'
+ORDER BY c_customer_id NULLS LAST, c_salutation NULLS LAST, c_first_name NULLS LAST, c_last_name NULLS LAST,
+         c_preferred_cust_flag NULLS LAST, c_birth_day NULLS LAST, c_birth_month NULLS LAST, c_birth_year NULLS LAST,
+         c_birth_country NULLS LAST, c_login NULLS LAST, c_email_address NULLS LAST, c_last_review_date_sk NULLS LAST,
+         ctr_total_return NULLS LAST
+LIMIT 100
