@@ -1,0 +1,15 @@
+WITH dw1 AS (
+  SELECT i_category, i_class, i_brand, i_product_name, d_year, d_qoy, d_moy, s_store_id,
+         sum(coalesce(ss_sales_price * ss_quantity, 0)) AS sumsales
+  FROM store_sales, date_dim, store, item
+  WHERE ss_sold_date_sk = d_date_sk AND ss_item_sk = i_item_sk AND ss_store_sk = s_store_sk
+    AND d_month_seq BETWEEN 1219 AND 1219 + 11
+  GROUP BY ROLLUP (i_category, i_class, i_brand, i_product_name, d_year, d_qoy, d_moy, s_store_id)
+  HAVING count(*) > 0
+), dw2 AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY i_category ORDER BY sumsales DESC NULLS FIRST) AS INTEGER) AS rk FROM dw1
+)
+SELECT * FROM dw2 WHERE rk <= 100
+ORDER BY i_category NULLS LAST, i_class NULLS LAST, i_brand NULLS LAST, i_product_name NULLS LAST, d_year NULLS LAST,
+         d_qoy NULLS LAST, d_moy NULLS LAST, s_store_id NULLS LAST, sumsales NULLS LAST, rk NULLS LAST
+LIMIT 100

@@ -1,0 +1,13 @@
+SELECT * FROM (
+  SELECT i_category, i_class, i_brand, s_store_name, s_company_name, d_moy, sum(ss_sales_price) AS sum_sales,
+         CAST(avg(sum(ss_sales_price)) OVER (PARTITION BY i_category, i_brand, s_store_name, s_company_name) AS DOUBLE) AS avg_monthly_sales
+  FROM item, store_sales, date_dim, store
+  WHERE ss_item_sk = i_item_sk AND ss_sold_date_sk = d_date_sk AND ss_store_sk = s_store_sk AND d_year = 1999
+    AND ((i_category IN ('Shoes','Home','Sports') AND i_class IN ('kids','bedding','basketball'))
+      OR (i_category IN ('Books','Women','Jewelry') AND i_class IN ('mystery','dresses','womens watch')))
+  GROUP BY i_category, i_class, i_brand, s_store_name, s_company_name, d_moy
+) t
+WHERE CASE WHEN avg_monthly_sales <> 0 THEN abs(sum_sales - avg_monthly_sales) / avg_monthly_sales ELSE NULL END > 0.1
+ORDER BY sum_sales - avg_monthly_sales NULLS LAST, s_store_name NULLS LAST, i_category NULLS LAST, i_class NULLS LAST,
+         i_brand NULLS LAST, s_store_name NULLS LAST, s_company_name NULLS LAST, d_moy NULLS LAST, sum_sales NULLS LAST
+LIMIT 100

@@ -1,0 +1,7 @@
+SELECT i_product_name, i_brand, i_class, i_category, avg(inv_quantity_on_hand) AS qoh
+FROM inventory, date_dim, item
+WHERE inv_date_sk = d_date_sk AND inv_item_sk = i_item_sk AND d_month_seq BETWEEN 1182 AND 1182 + 11
+GROUP BY ROLLUP (i_product_name, i_brand, i_class, i_category)
+HAVING count(*) > 0
+ORDER BY qoh NULLS LAST, i_product_name NULLS LAST, i_brand NULLS LAST, i_class NULLS LAST, i_category NULLS LAST
+LIMIT 100

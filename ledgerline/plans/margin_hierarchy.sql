@@ -1,0 +1,17 @@
+WITH r AS (
+  SELECT CAST(sum(ss_net_profit) AS DOUBLE) / NULLIF(CAST(sum(ss_ext_sales_price) AS DOUBLE), 0) AS gross_margin,
+         i_category, i_class, CAST(grouping(i_category) + grouping(i_class) AS INTEGER) AS lochierarchy,
+         grouping(i_class) AS g_class
+  FROM store_sales, date_dim d1, item, store
+  WHERE d1.d_year = 1998 AND d1.d_date_sk = ss_sold_date_sk AND i_item_sk = ss_item_sk AND s_store_sk = ss_store_sk
+    AND s_state IN ('LA','MI','SC','SD','AL','TN','OH','MO')
+  GROUP BY ROLLUP (i_category, i_class)
+  HAVING count(*) > 0
+)
+SELECT gross_margin, i_category, i_class, lochierarchy,
+       CAST(rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_class = 0 THEN i_category END
+                         ORDER BY gross_margin ASC NULLS LAST) AS INTEGER) AS rank_within_parent
+FROM r
+ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN i_category END NULLS LAST,
+         rank_within_parent NULLS LAST, i_class NULLS LAST
+LIMIT 100

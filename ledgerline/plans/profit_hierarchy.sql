@@ -1,0 +1,22 @@
+WITH r AS (
+  SELECT sum(ss_net_profit) AS total_sum, s_state, s_county,
+         CAST(grouping(s_state) + grouping(s_county) AS INTEGER) AS lochierarchy, grouping(s_county) AS g_county
+  FROM store_sales, date_dim d1, store
+  WHERE d1.d_month_seq BETWEEN 1191 AND 1191 + 11 AND d1.d_date_sk = ss_sold_date_sk AND s_store_sk = ss_store_sk
+    AND s_state IN (
+      SELECT s_state FROM (
+        SELECT s_state, rank() OVER (PARTITION BY s_state ORDER BY sum(ss_net_profit) DESC) AS ranking
+        FROM store_sales, store, date_dim
+        WHERE d_month_seq BETWEEN 1191 AND 1191 + 11 AND d_date_sk = ss_sold_date_sk AND s_store_sk = ss_store_sk
+        GROUP BY s_state) tmp1
+      WHERE ranking <= 5)
+  GROUP BY ROLLUP (s_state, s_county)
+  HAVING count(*) > 0
+)
+SELECT total_sum, s_state, s_county, lochierarchy,
+       CAST(rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_county = 0 THEN s_state END
+                         ORDER BY total_sum DESC NULLS FIRST) AS INTEGER) AS rank_within_parent
+FROM r
+ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN s_state END NULLS LAST,
+         rank_within_parent NULLS LAST, s_county NULLS LAST
+LIMIT 100

@@ -1,0 +1,15 @@
+WITH r AS (
+  SELECT sum(ws_net_paid) AS total_sum, i_category, i_class,
+         CAST(grouping(i_category) + grouping(i_class) AS INTEGER) AS lochierarchy, grouping(i_class) AS g_class
+  FROM web_sales, date_dim d1, item
+  WHERE d1.d_month_seq BETWEEN 1210 AND 1210 + 11 AND d1.d_date_sk = ws_sold_date_sk AND i_item_sk = ws_item_sk
+  GROUP BY ROLLUP (i_category, i_class)
+  HAVING count(*) > 0
+)
+SELECT total_sum, i_category, i_class, lochierarchy,
+       CAST(rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_class = 0 THEN i_category END
+                         ORDER BY total_sum DESC NULLS FIRST) AS INTEGER) AS rank_within_parent
+FROM r
+ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN i_category END NULLS LAST,
+         rank_within_parent NULLS LAST, i_class NULLS LAST
+LIMIT 100
