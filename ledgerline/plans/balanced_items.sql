@@ -1,0 +1,26 @@
+WITH wk AS (SELECT d_date_sk FROM date_dim WHERE d_week_seq = (SELECT d_week_seq FROM date_dim WHERE d_date = DATE '2002-07-09')),
+ss_items AS (
+  SELECT i_item_id AS item_id, sum(ss_ext_sales_price) AS ss_item_rev
+  FROM store_sales, item WHERE ss_item_sk = i_item_sk AND ss_sold_date_sk IN (SELECT d_date_sk FROM wk) GROUP BY i_item_id
+), cs_items AS (
+  SELECT i_item_id AS item_id, sum(cs_ext_sales_price) AS cs_item_rev
+  FROM catalog_sales, item WHERE cs_item_sk = i_item_sk AND cs_sold_date_sk IN (SELECT d_date_sk FROM wk) GROUP BY i_item_id
+), ws_items AS (
+  SELECT i_item_id AS item_id, sum(ws_ext_sales_price) AS ws_item_rev
+  FROM web_sales, item WHERE ws_item_sk = i_item_sk AND ws_sold_date_sk IN (SELECT d_date_sk FROM wk) GROUP BY i_item_id
+)
+SELECT ss_items.item_id,
+       ss_item_rev, ss_item_rev / ((ss_item_rev + cs_item_rev + ws_item_rev) / 3) * 100 AS ss_dev,
+       cs_item_rev, cs_item_rev / ((ss_item_rev + cs_item_rev + ws_item_rev) / 3) * 100 AS cs_dev,
+       ws_item_rev, ws_item_rev / ((ss_item_rev + cs_item_rev + ws_item_rev) / 3) * 100 AS ws_dev,
+       CAST(ss_item_rev + cs_item_rev + ws_item_rev AS DOUBLE) / 3 AS average
+FROM ss_items, cs_items, ws_items
+WHERE ss_items.item_id = cs_items.item_id AND ss_items.item_id = ws_items.item_id
+  AND ss_item_rev BETWEEN 0.9 * cs_item_rev AND 1.1 * cs_item_rev
+  AND ss_item_rev BETWEEN 0.9 * ws_item_rev AND 1.1 * ws_item_rev
+  AND cs_item_rev BETWEEN 0.9 * ss_item_rev AND 1.1 * ss_item_rev
+  AND cs_item_rev BETWEEN 0.9 * ws_item_rev AND 1.1 * ws_item_rev
+  AND ws_item_rev BETWEEN 0.9 * ss_item_rev AND 1.1 * ss_item_rev
+  AND ws_item_rev BETWEEN 0.9 * cs_item_rev AND 1.1 * cs_item_rev
+ORDER BY item_id NULLS LAST, ss_item_rev NULLS LAST
+LIMIT 100

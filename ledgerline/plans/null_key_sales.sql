@@ -1,0 +1,17 @@
+SELECT channel, col_name, d_year, d_qoy, i_category, count(*) AS sales_cnt, sum(ext_sales_price) AS sales_amt
+FROM (
+  SELECT 'store' AS channel, 'ss_promo_sk' AS col_name, d_year, d_qoy, i_category, ss_ext_sales_price AS ext_sales_price
+  FROM store_sales, item, date_dim
+  WHERE ss_promo_sk IS NULL AND ss_sold_date_sk = d_date_sk AND ss_item_sk = i_item_sk
+  UNION ALL
+  SELECT 'web', 'ws_promo_sk', d_year, d_qoy, i_category, ws_ext_sales_price
+  FROM web_sales, item, date_dim
+  WHERE ws_promo_sk IS NULL AND ws_sold_date_sk = d_date_sk AND ws_item_sk = i_item_sk
+  UNION ALL
+  SELECT 'catalog', 'cs_ship_customer_sk', d_year, d_qoy, i_category, cs_ext_sales_price
+  FROM catalog_sales, item, date_dim
+  WHERE cs_ship_customer_sk IS NULL AND cs_sold_date_sk = d_date_sk AND cs_item_sk = i_item_sk
+) foo
+GROUP BY channel, col_name, d_year, d_qoy, i_category
+ORDER BY channel NULLS LAST, col_name NULLS LAST, d_year NULLS LAST, d_qoy NULLS LAST, i_category NULLS LAST
+LIMIT 100

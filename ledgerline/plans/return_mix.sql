@@ -1,0 +1,22 @@
+WITH days AS (
+  SELECT d_date_sk FROM date_dim
+  WHERE d_week_seq IN (SELECT d_week_seq FROM date_dim WHERE d_date IN (DATE '1999-07-09', DATE '1999-09-01', DATE '1999-11-13'))
+), sr_items AS (
+  SELECT i_item_id AS item_id, sum(sr_return_quantity) AS sr_item_qty
+  FROM store_returns, item WHERE sr_item_sk = i_item_sk AND sr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id
+), cr_items AS (
+  SELECT i_item_id AS item_id, sum(cr_return_quantity) AS cr_item_qty
+  FROM catalog_returns, item WHERE cr_item_sk = i_item_sk AND cr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id
+), wr_items AS (
+  SELECT i_item_id AS item_id, sum(wr_return_quantity) AS wr_item_qty
+  FROM web_returns, item WHERE wr_item_sk = i_item_sk AND wr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id
+)
+SELECT sr_items.item_id,
+       sr_item_qty, CAST(sr_item_qty AS DOUBLE) / NULLIF(sr_item_qty + cr_item_qty + wr_item_qty, 0) / 3.0 * 100 AS sr_dev,
+       cr_item_qty, CAST(cr_item_qty AS DOUBLE) / NULLIF(sr_item_qty + cr_item_qty + wr_item_qty, 0) / 3.0 * 100 AS cr_dev,
+       wr_item_qty, CAST(wr_item_qty AS DOUBLE) / NULLIF(sr_item_qty + cr_item_qty + wr_item_qty, 0) / 3.0 * 100 AS wr_dev,
+       CAST(sr_item_qty + cr_item_qty + wr_item_qty AS DOUBLE) / 3.0 AS average
+FROM sr_items, cr_items, wr_items
+WHERE sr_items.item_id = cr_items.item_id AND sr_items.item_id = wr_items.item_id
+ORDER BY sr_items.item_id NULLS LAST, sr_item_qty NULLS LAST
+LIMIT 100
