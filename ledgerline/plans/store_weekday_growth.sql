@@ -1,0 +1,34 @@
+WITH wss AS (
+  SELECT d_week_seq, ss_store_sk,
+         sum(CASE WHEN d_day_name = 'Sunday' THEN ss_sales_price END) AS sun_sales,
+         sum(CASE WHEN d_day_name = 'Monday' THEN ss_sales_price END) AS mon_sales,
+         sum(CASE WHEN d_day_name = 'Tuesday' THEN ss_sales_price END) AS tue_sales,
+         sum(CASE WHEN d_day_name = 'Wednesday' THEN ss_sales_price END) AS wed_sales,
+         sum(CASE WHEN d_day_name = 'Thursday' THEN ss_sales_price END) AS thu_sales,
+         sum(CASE WHEN d_day_name = 'Friday' THEN ss_sales_price END) AS fri_sales,
+         sum(CASE WHEN d_day_name = 'Saturday' THEN ss_sales_price END) AS sat_sales
+  FROM store_sales, date_dim WHERE d_date_sk = ss_sold_date_sk GROUP BY d_week_seq, ss_store_sk
+), y AS (
+  SELECT s_store_name AS s_store_name1, wss.d_week_seq AS d_week_seq1, s_store_id AS s_store_id1,
+         sun_sales AS sun1, mon_sales AS mon1, tue_sales AS tue1, wed_sales AS wed1, thu_sales AS thu1,
+         fri_sales AS fri1, sat_sales AS sat1
+  FROM wss, store, date_dim d
+  WHERE d.d_week_seq = wss.d_week_seq AND ss_store_sk = s_store_sk AND d_month_seq BETWEEN 1184 AND 1184 + 11
+), x AS (
+  SELECT s_store_name AS s_store_name2, wss.d_week_seq AS d_week_seq2, s_store_id AS s_store_id2,
+         sun_sales AS sun2, mon_sales AS mon2, tue_sales AS tue2, wed_sales AS wed2, thu_sales AS thu2,
+         fri_sales AS fri2, sat_sales AS sat2
+  FROM wss, store, date_dim d
+  WHERE d.d_week_seq = wss.d_week_seq AND ss_store_sk = s_store_sk AND d_month_seq BETWEEN 1184 + 12 AND 1184 + 23
+)
+SELECT s_store_name1, s_store_id1, d_week_seq1,
+       CAST(sun1 AS DOUBLE) / NULLIF(sun2, 0) AS sun_ratio, CAST(mon1 AS DOUBLE) / NULLIF(mon2, 0) AS mon_ratio,
+       CAST(tue1 AS DOUBLE) / NULLIF(tue2, 0) AS tue_ratio, CAST(wed1 AS DOUBLE) / NULLIF(wed2, 0) AS wed_ratio,
+       CAST(thu1 AS DOUBLE) / NULLIF(thu2, 0) AS thu_ratio, CAST(fri1 AS DOUBLE) / NULLIF(fri2, 0) AS fri_ratio,
+       CAST(sat1 AS DOUBLE) / NULLIF(sat2, 0) AS sat_ratio
+FROM y, x
+WHERE s_store_id1 = s_store_id2 AND d_week_seq1 = d_week_seq2 - 52
+ORDER BY s_store_name1 NULLS LAST, s_store_id1 NULLS LAST, d_week_seq1 NULLS LAST, sun_ratio NULLS LAST,
+         mon_ratio NULLS LAST, tue_ratio NULLS LAST, wed_ratio NULLS LAST, thu_ratio NULLS LAST, fri_ratio NULLS LAST,
+         sat_ratio NULLS LAST
+LIMIT 100

@@ -1,0 +1,24 @@
+WITH year_total AS (
+  SELECT c_customer_id AS customer_id, c_first_name AS customer_first_name, c_last_name AS customer_last_name,
+         d_year AS yr, stddev_samp(ss_net_paid) AS year_total, 's' AS sale_type
+  FROM customer_dim, store_sales, date_dim
+  WHERE c_customer_sk = ss_customer_sk AND ss_sold_date_sk = d_date_sk AND d_year IN (1998, 1999)
+  GROUP BY c_customer_id, c_first_name, c_last_name, d_year
+  UNION ALL
+  SELECT c_customer_id, c_first_name, c_last_name, d_year, stddev_samp(ws_net_paid), 'w'
+  FROM customer_dim, web_sales, date_dim
+  WHERE c_customer_sk = ws_bill_customer_sk AND ws_sold_date_sk = d_date_sk AND d_year IN (1998, 1999)
+  GROUP BY c_customer_id, c_first_name, c_last_name, d_year
+)
+SELECT t_s_secyear.customer_id, t_s_secyear.customer_first_name, t_s_secyear.customer_last_name
+FROM year_total t_s_firstyear, year_total t_s_secyear, year_total t_w_firstyear, year_total t_w_secyear
+WHERE t_s_secyear.customer_id = t_s_firstyear.customer_id
+  AND t_s_firstyear.customer_id = t_w_secyear.customer_id
+  AND t_s_firstyear.customer_id = t_w_firstyear.customer_id
+  AND t_s_firstyear.sale_type = 's' AND t_w_firstyear.sale_type = 'w'
+  AND t_s_secyear.sale_type = 's' AND t_w_secyear.sale_type = 'w'
+  AND t_s_firstyear.yr = 1998 AND t_s_secyear.yr = 1999 AND t_w_firstyear.yr = 1998 AND t_w_secyear.yr = 1999
+  AND t_s_firstyear.year_total > 0 AND t_w_firstyear.year_total > 0
+  AND t_w_secyear.year_total / t_w_firstyear.year_total > t_s_secyear.year_total / t_s_firstyear.year_total
+ORDER BY 3 NULLS LAST, 1 NULLS LAST, 2 NULLS LAST
+LIMIT 100

@@ -1,0 +1,34 @@
+WITH wscs AS (
+  SELECT ws_sold_date_sk AS sold_date_sk, ws_ext_sales_price AS sales_price FROM web_sales
+  UNION ALL
+  SELECT cs_sold_date_sk, cs_ext_sales_price FROM catalog_sales
+), wswscs AS (
+  SELECT d_week_seq,
+         sum(CASE WHEN d_day_name = 'Sunday' THEN sales_price END) AS sun_sales,
+         sum(CASE WHEN d_day_name = 'Monday' THEN sales_price END) AS mon_sales,
+         sum(CASE WHEN d_day_name = 'Tuesday' THEN sales_price END) AS tue_sales,
+         sum(CASE WHEN d_day_name = 'Wednesday' THEN sales_price END) AS wed_sales,
+         sum(CASE WHEN d_day_name = 'Thursday' THEN sales_price END) AS thu_sales,
+         sum(CASE WHEN d_day_name = 'Friday' THEN sales_price END) AS fri_sales,
+         sum(CASE WHEN d_day_name = 'Saturday' THEN sales_price END) AS sat_sales
+  FROM wscs, date_dim WHERE d_date_sk = sold_date_sk GROUP BY d_week_seq
+), y AS (
+  SELECT wswscs.d_week_seq AS d_week_seq1, sun_sales AS sun1, mon_sales AS mon1, tue_sales AS tue1, wed_sales AS wed1,
+         thu_sales AS thu1, fri_sales AS fri1, sat_sales AS sat1
+  FROM wswscs, date_dim WHERE date_dim.d_week_seq = wswscs.d_week_seq AND d_year = 2000
+), z AS (
+  SELECT wswscs.d_week_seq AS d_week_seq2, sun_sales AS sun2, mon_sales AS mon2, tue_sales AS tue2, wed_sales AS wed2,
+         thu_sales AS thu2, fri_sales AS fri2, sat_sales AS sat2
+  FROM wswscs, date_dim WHERE date_dim.d_week_seq = wswscs.d_week_seq AND d_year = 2001
+)
+SELECT d_week_seq1,
+       round(CAST(sun1 AS DECIMAL(38,10)) / NULLIF(sun2, 0), 2)::DOUBLE AS sun_ratio,
+       round(CAST(mon1 AS DECIMAL(38,10)) / NULLIF(mon2, 0), 2)::DOUBLE AS mon_ratio,
+       round(CAST(tue1 AS DECIMAL(38,10)) / NULLIF(tue2, 0), 2)::DOUBLE AS tue_ratio,
+       round(CAST(wed1 AS DECIMAL(38,10)) / NULLIF(wed2, 0), 2)::DOUBLE AS wed_ratio,
+       round(CAST(thu1 AS DECIMAL(38,10)) / NULLIF(thu2, 0), 2)::DOUBLE AS thu_ratio,
+       round(CAST(fri1 AS DECIMAL(38,10)) / NULLIF(fri2, 0), 2)::DOUBLE AS fri_ratio,
+       round(CAST(sat1 AS DECIMAL(38,10)) / NULLIF(sat2, 0), 2)::DOUBLE AS sat_ratio
+FROM y, z
+WHERE d_week_seq1 = d_week_seq2 - 53
+ORDER BY d_week_seq1
