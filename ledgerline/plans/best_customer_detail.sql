@@ -1,0 +1,36 @@
+WITH frequent_ss_items AS (
+  SELECT substr(i_item_desc, 1, 30) AS itemdesc, i_item_sk AS item_sk, d_date AS solddate, count(*) AS cnt
+  FROM store_sales, date_dim, item
+  WHERE ss_sold_date_sk = d_date_sk AND ss_item_sk = i_item_sk AND d_year IN (1998, 1999, 2000, 2001)
+  GROUP BY substr(i_item_desc, 1, 30), i_item_sk, d_date
+  HAVING count(*) > 4
+), max_store_sales AS (
+  SELECT max(csales) AS tpcds_cmax FROM (
+    SELECT c_customer_sk, sum(ss_quantity * ss_sales_price) AS csales
+    FROM store_sales, customer_dim, date_dim
+    WHERE ss_customer_sk = c_customer_sk AND ss_sold_date_sk = d_date_sk AND d_year IN (1998, 1999, 2000, 2001)
+    GROUP BY c_customer_sk) x
+), best_ss_customer AS (
+  SELECT c_customer_sk, sum(ss_quantity * ss_sales_price) AS ssales
+  FROM store_sales, customer_dim WHERE ss_customer_sk = c_customer_sk
+  GROUP BY c_customer_sk
+  HAVING sum(ss_quantity * ss_sales_price) > (95 / 100.0) * (SELECT * FROM max_store_sales)
+)
+SELECT c_last_name, c_first_name, sales FROM (
+  SELECT c_last_name, c_first_name, sum(cs_quantity * cs_list_price) AS sales
+  FROM catalog_sales, customer_dim, date_dim
+  WHERE d_year = 1998 AND d_moy = 4 AND cs_sold_date_sk = d_date_sk
+    AND cs_item_sk IN (SELECT item_sk FROM frequent_ss_items)
+    AND cs_bill_customer_sk IN (SELECT c_customer_sk FROM best_ss_customer)
+    AND cs_bill_customer_sk = c_customer_sk
+  GROUP BY c_last_name, c_first_name
+  UNION ALL
+  SELECT c_last_name, c_first_name, sum(ws_quantity * ws_list_price) AS sales
+  FROM web_sales, customer_dim, date_dim
+  WHERE d_year = 1998 AND d_moy = 4 AND ws_sold_date_sk = d_date_sk
+    AND ws_item_sk IN (SELECT item_sk FROM frequent_ss_items)
+    AND ws_bill_customer_sk IN (SELECT c_customer_sk FROM best_ss_customer)
+    AND ws_bill_customer_sk = c_customer_sk
+  GROUP BY c_last_name, c_first_name) y
+ORDER BY c_last_name NULLS LAST, c_first_name NULLS LAST, sales NULLS LAST
+LIMIT 100

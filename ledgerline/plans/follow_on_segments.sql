@@ -1,0 +1,24 @@
+WITH my_customers AS (
+  SELECT DISTINCT c_customer_sk, c_current_addr_sk
+  FROM (SELECT cs_sold_date_sk AS sold_date_sk, cs_bill_customer_sk AS customer_sk, cs_item_sk AS item_sk FROM catalog_sales
+        UNION ALL
+        SELECT ws_sold_date_sk, ws_bill_customer_sk, ws_item_sk FROM web_sales) cs_or_ws_sales,
+       item, date_dim, customer_dim
+  WHERE sold_date_sk = d_date_sk AND item_sk = i_item_sk AND i_category = 'Music' AND i_class = 'country'
+    AND c_customer_sk = cs_or_ws_sales.customer_sk AND d_moy = 4 AND d_year = 2000
+), my_revenue AS (
+  SELECT c_customer_sk, sum(ss_ext_sales_price) AS revenue
+  FROM my_customers, store_sales, customer_address, store, date_dim
+  WHERE c_current_addr_sk = ca_address_sk AND ca_county = s_county AND ca_state = s_state
+    AND ss_sold_date_sk = d_date_sk AND c_customer_sk = ss_customer_sk
+    AND d_month_seq BETWEEN (SELECT DISTINCT d_month_seq + 1 FROM date_dim WHERE d_year = 2000 AND d_moy = 4)
+                        AND (SELECT DISTINCT d_month_seq + 3 FROM date_dim WHERE d_year = 2000 AND d_moy = 4)
+  GROUP BY c_customer_sk
+), segments AS (
+  SELECT CAST(trunc(revenue / 50) AS INTEGER) AS segment FROM my_revenue
+)
+SELECT segment, count(*) AS num_customers, segment * 50 AS segment_base
+FROM segments
+GROUP BY segment
+ORDER BY segment NULLS LAST, num_customers NULLS LAST
+LIMIT 100
