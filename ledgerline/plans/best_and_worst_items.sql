@@ -1,0 +1,17 @@
+SELECT asceding.rnk, i1.i_product_name AS best_performing, i2.i_product_name AS worst_performing
+FROM (SELECT * FROM (SELECT item_sk, CAST(rank() OVER (ORDER BY rank_col ASC) AS INTEGER) AS rnk
+      FROM (SELECT ss_item_sk AS item_sk, avg(ss_net_profit) AS rank_col FROM store_sales ss1
+            WHERE ss_store_sk = 201 GROUP BY ss_item_sk
+            HAVING avg(ss_net_profit) > 0.9 * (SELECT avg(ss_net_profit) AS rank_col FROM store_sales
+                                               WHERE ss_store_sk = 201 AND ss_cdemo_sk IS NULL GROUP BY ss_store_sk)) v1) v11
+      WHERE rnk < 11) asceding,
+     (SELECT * FROM (SELECT item_sk, CAST(rank() OVER (ORDER BY rank_col DESC) AS INTEGER) AS rnk
+      FROM (SELECT ss_item_sk AS item_sk, avg(ss_net_profit) AS rank_col FROM store_sales ss1
+            WHERE ss_store_sk = 201 GROUP BY ss_item_sk
+            HAVING avg(ss_net_profit) > 0.9 * (SELECT avg(ss_net_profit) AS rank_col FROM store_sales
+                                               WHERE ss_store_sk = 201 AND ss_cdemo_sk IS NULL GROUP BY ss_store_sk)) v2) v21
+      WHERE rnk < 11) descending,
+     item i1, item i2
+WHERE asceding.rnk = descending.rnk AND i1.i_item_sk = asceding.item_sk AND i2.i_item_sk = descending.item_sk
+ORDER BY asceding.rnk, best_performing NULLS LAST, worst_performing NULLS LAST
+LIMIT 100

@@ -1,0 +1,19 @@
+SELECT * FROM
+(SELECT avg(ss_list_price) AS B1_LP, count(ss_list_price) AS B1_CNT, count(DISTINCT ss_list_price) AS B1_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 0 AND 5
+   AND (ss_list_price BETWEEN 4 AND 4 + 10 OR ss_coupon_amt BETWEEN 6821 AND 6821 + 1000 OR ss_wholesale_cost BETWEEN 7 AND 7 + 20)) B1,
+(SELECT avg(ss_list_price) AS B2_LP, count(ss_list_price) AS B2_CNT, count(DISTINCT ss_list_price) AS B2_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 5 AND 10
+   AND (ss_list_price BETWEEN 21 AND 21 + 10 OR ss_coupon_amt BETWEEN 1925 AND 1925 + 1000 OR ss_wholesale_cost BETWEEN 53 AND 53 + 20)) B2,
+(SELECT avg(ss_list_price) AS B3_LP, count(ss_list_price) AS B3_CNT, count(DISTINCT ss_list_price) AS B3_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 10 AND 15
+   AND (ss_list_price BETWEEN 110 AND 110 + 10 OR ss_coupon_amt BETWEEN 9184 AND 9184 + 1000 OR ss_wholesale_cost BETWEEN 27 AND 27 + 20)) B3,
+(SELECT avg(ss_list_price) AS B4_LP, count(ss_list_price) AS B4_CNT, count(DISTINCT ss_list_price) AS B4_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 15 AND 20
+   AND (ss_list_price BETWEEN 106 AND 106 + 10 OR ss_coupon_amt BETWEEN 6709 AND 6709 + 1000 OR ss_wholesale_cost BETWEEN 65 AND 65 + 20)) B4,
+(SELECT avg(ss_list_price) AS B5_LP, count(ss_list_price) AS B5_CNT, count(DISTINCT ss_list_price) AS B5_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 20 AND 25
+   AND (ss_list_price BETWEEN 60 AND 60 + 10 OR ss_coupon_amt BETWEEN 7247 AND 7247 + 1000 OR ss_wholesale_cost BETWEEN 43 AND 43 + 20)) B5,
+(SELECT avg(ss_list_price) AS B6_LP, count(ss_list_price) AS B6_CNT, count(DISTINCT ss_list_price) AS B6_CNTD
+ FROM store_sales WHERE ss_quantity BETWEEN 25 AND 30
+   AND (ss_list_price BETWEEN 144 AND 144 + 10 OR ss_coupon_amt BETWEEN 10795 AND 10795 + 1000 OR ss_wholesale_cost BETWEEN 15 AND 15 + 20)) B6

@@ -1,0 +1,8 @@
+SELECT count(DISTINCT cs_order_number) AS order_count, sum(cs_ext_ship_cost) AS total_shipping_cost,
+       sum(cs_net_profit) AS total_net_profit
+FROM catalog_sales cs1, date_dim
+WHERE d_date BETWEEN DATE '2000-05-01' AND DATE '2000-05-01' + INTERVAL 60 DAY
+  AND cs1.cs_ship_date_sk = d_date_sk
+  AND EXISTS (SELECT * FROM catalog_sales cs2
+              WHERE cs1.cs_order_number = cs2.cs_order_number AND cs1.cs_warehouse_sk <> cs2.cs_warehouse_sk)
+  AND NOT EXISTS (SELECT * FROM catalog_returns cr1 WHERE cs1.cs_order_number = cr1.cr_order_number)

@@ -1,0 +1,45 @@
+SELECT channel, item, CAST(return_ratio AS DOUBLE) AS return_ratio, return_rank, currency_rank FROM (
+  SELECT 'web' AS channel, item, return_ratio, return_rank, currency_rank FROM (
+    SELECT item, return_ratio, currency_ratio,
+           CAST(rank() OVER (ORDER BY return_ratio) AS INTEGER) AS return_rank,
+           CAST(rank() OVER (ORDER BY currency_ratio) AS INTEGER) AS currency_rank
+    FROM (
+      SELECT ws.ws_item_sk AS item,
+             CAST(sum(coalesce(wr.wr_return_quantity, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(ws.ws_quantity, 0)) AS DECIMAL(15,4)) AS return_ratio,
+             CAST(sum(coalesce(wr.wr_return_amt, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(ws.ws_net_paid, 0)) AS DECIMAL(15,4)) AS currency_ratio
+      FROM web_sales ws LEFT OUTER JOIN web_returns wr ON (ws.ws_order_number = wr.wr_order_number AND ws.ws_item_sk = wr.wr_item_sk), date_dim
+      WHERE wr.wr_return_amt > 10000 AND ws.ws_net_profit > 1 AND ws.ws_net_paid > 0 AND ws.ws_quantity > 0
+        AND ws_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy = 11
+      GROUP BY ws.ws_item_sk) in_ws) ws
+  WHERE return_rank <= 10 OR currency_rank <= 10
+  UNION
+  SELECT 'catalog' AS channel, item, return_ratio, return_rank, currency_rank FROM (
+    SELECT item, return_ratio, currency_ratio,
+           CAST(rank() OVER (ORDER BY return_ratio) AS INTEGER) AS return_rank,
+           CAST(rank() OVER (ORDER BY currency_ratio) AS INTEGER) AS currency_rank
+    FROM (
+      SELECT cs.cs_item_sk AS item,
+             CAST(sum(coalesce(cr.cr_return_quantity, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(cs.cs_quantity, 0)) AS DECIMAL(15,4)) AS return_ratio,
+             CAST(sum(coalesce(cr.cr_return_amount, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(cs.cs_net_paid, 0)) AS DECIMAL(15,4)) AS currency_ratio
+      FROM catalog_sales cs LEFT OUTER JOIN catalog_returns cr ON (cs.cs_order_number = cr.cr_order_number AND cs.cs_item_sk = cr.cr_item_sk), date_dim
+      WHERE cr.cr_return_amount > 10000 AND cs.cs_net_profit > 1 AND cs.cs_net_paid > 0 AND cs.cs_quantity > 0
+        AND cs_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy = 11
+      GROUP BY cs.cs_item_sk) in_cs) cs
+  WHERE return_rank <= 10 OR currency_rank <= 10
+  UNION
+  SELECT 'store' AS channel, item, return_ratio, return_rank, currency_rank FROM (
+    SELECT item, return_ratio, currency_ratio,
+           CAST(rank() OVER (ORDER BY return_ratio) AS INTEGER) AS return_rank,
+           CAST(rank() OVER (ORDER BY currency_ratio) AS INTEGER) AS currency_rank
+    FROM (
+      SELECT sts.ss_item_sk AS item,
+             CAST(sum(coalesce(sr.sr_return_quantity, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(sts.ss_quantity, 0)) AS DECIMAL(15,4)) AS return_ratio,
+             CAST(sum(coalesce(sr.sr_return_amt, 0)) AS DECIMAL(15,4)) / CAST(sum(coalesce(sts.ss_net_paid, 0)) AS DECIMAL(15,4)) AS currency_ratio
+      FROM store_sales sts LEFT OUTER JOIN store_returns sr ON (sts.ss_ticket_number = sr.sr_ticket_number AND sts.ss_item_sk = sr.sr_item_sk), date_dim
+      WHERE sr.sr_return_amt > 10000 AND sts.ss_net_profit > 1 AND sts.ss_net_paid > 0 AND sts.ss_quantity > 0
+        AND ss_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy = 11
+      GROUP BY sts.ss_item_sk) in_ss) ss
+  WHERE return_rank <= 10 OR currency_rank <= 10
+) t
+ORDER BY 1, 4, 5, 2
+LIMIT 100

@@ -1,0 +1,11 @@
+SELECT i_item_id, i_item_desc, i_current_price
+FROM item, inventory, date_dim, store_sales
+WHERE i_current_price BETWEEN 26 AND 26 + 30
+  AND inv_item_sk = i_item_sk AND d_date_sk = inv_date_sk
+  AND d_date BETWEEN DATE '2001-05-21' AND DATE '2001-05-21' + INTERVAL 60 DAY
+  AND i_manufact_id IN (8,250,872,624)
+  AND inv_quantity_on_hand BETWEEN 100 AND 500
+  AND ss_item_sk = i_item_sk
+GROUP BY i_item_id, i_item_desc, i_current_price
+ORDER BY i_item_id NULLS LAST, i_item_desc NULLS LAST, i_current_price NULLS LAST
+LIMIT 100
