@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerline.session import work_root
 from ledgerline.schema import CLUSTER_KEYS, CORE_TABLES, PARTITION_KEYS, schema_of
 from ledgerline.sources import Warehouse
 from ledgerline.sources.text import register_text_tables
@@ -28,7 +29,7 @@ EXPORT_SCHEMA = StructType(
 def export_tables(
     spark: SparkSession,
     source: str,
-    root: str,
+    root: str | None = None,
     fmt: str = "parquet",
     tables=CORE_TABLES,
     delimiter: str = "|",
@@ -39,9 +40,13 @@ def export_tables(
     """Overwrite each table to ``<root>/<table>`` as text, Parquet or ORC, or to catalog table
     ``<database>.<table>`` (``fmt="catalog"``); empty tables are skipped.
 
-    Returns one row per written table with its source row count.
+    Returns one row per written table with its source row count. Without
+    ``root`` the tables go to ``<work root>/export_<fmt>`` (see
+    :func:`ledgerline.session.work_root`).
     """
     wh = Warehouse(spark, source)
+    if root is None:
+        root = f"{work_root(spark).rstrip('/')}/export_{fmt}"
     written = []
     if fmt == "catalog":
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")

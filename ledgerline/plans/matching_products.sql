@@ -1,0 +1,15 @@
+SELECT DISTINCT i_product_name
+FROM item i1
+WHERE i_manufact_id BETWEEN 925 AND 925 + 40
+  AND (SELECT count(*) AS item_cnt FROM item
+       WHERE i_manufact = i1.i_manufact AND (
+         (i_category = 'Women' AND i_color IN ('floral', 'grey') AND i_units IN ('Pound', 'Tsp') AND i_size IN ('small', 'extra large'))
+      OR (i_category = 'Women' AND i_color IN ('goldenrod', 'blanched') AND i_units IN ('Lb', 'Bunch') AND i_size IN ('medium', 'petite'))
+      OR (i_category = 'Men' AND i_color IN ('medium', 'sandy') AND i_units IN ('Tbl', 'Cup') AND i_size IN ('N/A', 'large'))
+      OR (i_category = 'Men' AND i_color IN ('misty', 'cream') AND i_units IN ('Box', 'Dram') AND i_size IN ('small', 'extra large'))
+      OR (i_category = 'Women' AND i_color IN ('navy', 'lemon') AND i_units IN ('Ton', 'Gram') AND i_size IN ('small', 'extra large'))
+      OR (i_category = 'Women' AND i_color IN ('burlywood', 'saddle') AND i_units IN ('Dozen', 'Gross') AND i_size IN ('medium', 'petite'))
+      OR (i_category = 'Men' AND i_color IN ('blue', 'black') AND i_units IN ('Unknown', 'Oz') AND i_size IN ('N/A', 'large'))
+      OR (i_category = 'Men' AND i_color IN ('antique', 'almond') AND i_units IN ('N/A', 'Ounce') AND i_size IN ('small', 'extra large')))) > 0
+ORDER BY i_product_name NULLS LAST
+LIMIT 100
