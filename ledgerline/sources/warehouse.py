@@ -18,11 +18,25 @@ from ledgerline.schema import TABLE_DDL, schema_of
 class Warehouse:
     """Lazy accessor for the tables of one data set."""
 
-    def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source, fmt: str = "parquet"):
+        if isinstance(source, Warehouse):
+            self.spark, self.source, self.fmt = spark, source.source, source.fmt
+            self._frames = dict(source._frames)
+            self._given = dict(source._given)
+            return
         self.spark = spark
         self.source = source
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
+
+    def with_tables(self, **frames: DataFrame) -> "Warehouse":
+        """A copy of this data set in which the named tables are the given DataFrames
+        (tables a data set lacks, or derived versions of its tables)."""
+        out = Warehouse(self.spark, self)
+        out._given.update(frames)
+        out._frames.update(frames)
+        return out
 
     @property
     def is_catalog(self) -> bool:
@@ -35,6 +49,8 @@ class Warehouse:
         return f"{self.source}/{table}"
 
     def has(self, table: str) -> bool:
+        if table in self._given:
+            return True
         if self.is_catalog:
             return self.spark.catalog.tableExists(f"{self.source}.{table}")
         return os.path.exists(f"{self.source}/{table}.{self.fmt}") or os.path.exists(f"{self.source}/{table}")
