@@ -177,3 +177,70 @@ def net_sales_shift(spark: SparkSession, source: str, date: str = "1999-02-26",
         F.sum(F.when(~before, net).otherwise(F.lit(Decimal("0.00")))).alias("sales_after"),
     )
     return top(out, 100, "cs_warehouse_sk", "i_item_id")
+
+
+# Row-count thresholds of the five quantity bands (1-20, 21-40, ..., 81-100).
+QUANTITY_BAND_THRESHOLDS = (1038795, 732926, 2834494, 2101704, 4648255)
+
+
+def quantity_band_choice(
+    spark: SparkSession,
+    source: str,
+    thresholds=QUANTITY_BAND_THRESHOLDS,
+    then_measure: str = "ss_ext_sales_price",
+    else_measure: str = "ss_net_profit",
+) -> DataFrame:
+    """For five quantity bands of width 20: the mean of ``then_measure`` when the band has more lines than
+    its threshold, else the mean of ``else_measure``. One scan; one row (one per reason row with key 1
+    when the data set carries the reason table)."""
+    wh = Warehouse(spark, source)
+    lines = wh["store_sales"].filter(F.col("ss_quantity").between(1, 100)).select(
+        ((F.col("ss_quantity") - 1) / 20).cast("int").alias("band"), then_measure, else_measure
+    )
+    per_band = lines.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(then_measure).alias("a"), F.avg(else_measure).alias("b")
+    )
+    buckets = []
+    for k, limit in enumerate(thresholds):
+        mine = F.col("band") == k
+        count = F.coalesce(F.max(F.when(mine, F.col("n"))), F.lit(0))
+        buckets.append(
+            F.when(count > limit, F.max(F.when(mine, F.col("a")))).otherwise(F.max(F.when(mine, F.col("b"))))
+            .cast("double").alias(f"bucket{k + 1}")
+        )
+    out = per_band.agg(*buckets)
+    if wh.has("reason"):
+        gate = wh["reason"].filter(F.col("r_reason_sk") == 1).select(F.lit(1).alias("__gate"))
+        out = out.crossJoin(gate).drop("__gate")
+    return out
+
+
+def _time_of_day(wh: Warehouse, spark: SparkSession) -> DataFrame:
+    """The time-of-day dimension; generated from its rule (the key is the second of the day) when the
+    data set does not carry it."""
+    if wh.has("time_dim"):
+        return wh["time_dim"]
+    from ledgerline.plans.generate import time_dim
+
+    return time_dim(spark)
+
+
+def mealtime_revenue(
+    spark: SparkSession, source: str, year: int = 2001, month: int = 12, manager: int = 1, meals=("breakfast", "dinner")
+) -> DataFrame:
+    """One month's revenue over all channels by brand, hour and minute at the given meal times, for one manager."""
+    from ledgerline.operators.channel_union import union_channels
+
+    wh = Warehouse(spark, source)
+    dates = wh["date_dim"].filter((F.col("d_year") == year) & (F.col("d_moy") == month)).select("d_date_sk")
+    items = wh["item"].filter(F.col("i_manager_id") == manager).select("i_item_sk", "i_brand_id", "i_brand")
+    times = _time_of_day(wh, spark).filter(F.col("t_meal_time").isin(list(meals))).select("t_time_sk", "t_hour", "t_minute")
+    lines = (
+        union_channels(wh, ["sold_date_sk", "sold_time_sk", "item_sk", "ext_sales_price"], tag=False)
+        .join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
+        .join(items, F.col("item_sk") == F.col("i_item_sk"))
+        .join(times, F.col("sold_time_sk") == F.col("t_time_sk"))
+    )
+    out = lines.groupBy("i_brand", "i_brand_id", "t_hour", "t_minute").agg(F.sum("ext_sales_price").alias("ext_price"))
+    out = out.select(F.col("i_brand_id").alias("brand_id"), F.col("i_brand").alias("brand"), "t_hour", "t_minute", "ext_price")
+    return top(out, None, "-ext_price", "brand_id", "brand", "t_hour", "t_minute")
