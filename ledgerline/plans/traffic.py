@@ -165,3 +165,163 @@ def sales_after_returns(spark: SparkSession, source, reason: str = "Did not fit"
     ).otherwise(F.col("ss_quantity") * F.col("ss_sales_price"))
     out = lines.groupBy("ss_customer_sk").agg(F.sum(kept).alias("sumsales"))
     return top(out, 100, "sumsales", "ss_customer_sk")
+
+
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def warehouse_months(
+    spark: SparkSession,
+    source,
+    year: int = 2001,
+    start_second: int = 12563,
+    carriers=("PRIVATECARRIER", "TBS"),
+    web_measures=("ws_sales_price", "ws_net_paid_inc_ship_tax"),
+    catalog_measures=("cs_ext_sales_price", "cs_net_paid"),
+) -> DataFrame:
+    """Web plus catalog sales, sales per square foot and net value per warehouse as 36 monthly columns, for
+    lines shipped by the listed carriers and sold in an eight-hour window of the day.
+
+    Both channels are united and pivoted in one conditional aggregation;
+    months without sales are 0.
+    """
+    wh = Warehouse(spark, source)
+    frames = []
+    for prefix, (price, net) in (("ws", web_measures), ("cs", catalog_measures)):
+        frames.append(
+            wh[f"{'web' if prefix == 'ws' else 'catalog'}_sales"].select(
+                F.col(f"{prefix}_warehouse_sk").alias("warehouse_sk"),
+                F.col(f"{prefix}_sold_date_sk").alias("sold_date_sk"),
+                F.col(f"{prefix}_sold_time_sk").alias("sold_time_sk"),
+                F.col(f"{prefix}_ship_mode_sk").alias("ship_mode_sk"),
+                (F.col(price) * F.col(f"{prefix}_quantity")).alias("sales"),
+                (F.col(net) * F.col(f"{prefix}_quantity")).alias("net"),
+            )
+        )
+    lines = frames[0].unionByName(frames[1])
+    dates = wh["date_dim"].filter(F.col("d_year") == year).select("d_date_sk", "d_year", "d_moy")
+    times = _time_of_day(wh, spark).filter(F.col("t_time").between(start_second, start_second + 28800)).select("t_time_sk")
+    modes = wh["ship_mode"].filter(F.col("sm_carrier").isin(list(carriers))).select("sm_ship_mode_sk")
+    houses = wh["warehouse"].select(
+        "w_warehouse_sk", "w_warehouse_name", "w_warehouse_sq_ft", "w_city", "w_county", "w_state", "w_country"
+    )
+    matched = (
+        lines.join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
+        .join(times, F.col("sold_time_sk") == F.col("t_time_sk"))
+        .join(modes, F.col("ship_mode_sk") == F.col("sm_ship_mode_sk"))
+        .join(houses, F.col("warehouse_sk") == F.col("w_warehouse_sk"))
+    )
+    keys = ["w_warehouse_name", "w_warehouse_sq_ft", "w_city", "w_county", "w_state", "w_country", "d_year"]
+    zero = F.lit(0).cast("decimal(7,2)")
+    sums = []
+    for m, name in enumerate(MONTHS, start=1):
+        sums.append(F.sum(F.when(F.col("d_moy") == m, F.col("sales")).otherwise(zero)).alias(f"{name}_sales"))
+    for m, name in enumerate(MONTHS, start=1):
+        sums.append(F.sum(F.when(F.col("d_moy") == m, F.col("net")).otherwise(zero)).alias(f"{name}_net"))
+    grouped = matched.groupBy(*keys).agg(*sums)
+    per_foot = [
+        safe_ratio(F.col(f"{name}_sales"), F.col("w_warehouse_sq_ft")).alias(f"{name}_sales_per_sq_foot") for name in MONTHS
+    ]
+    out = grouped.select(
+        *keys[:-1],
+        F.lit(",".join(carriers)).alias("ship_carriers"),
+        F.col("d_year").alias("year"),
+        *[f"{name}_sales" for name in MONTHS],
+        *per_foot,
+        *[f"{name}_net" for name in MONTHS],
+    )
+    return top(out, 100, "w_warehouse_name", "w_city", "w_state")
+
+
+def repeat_cross_sales(
+    spark: SparkSession,
+    source,
+    colours=("deep", "powder", "magenta", "cream", "gainsboro", "frosted"),
+    price: float = 64,
+    year: int = 1999,
+) -> DataFrame:
+    """Returned store sales of items whose catalog list value is over twice their refunds, bought by customers
+    whose current marital status differs from the one on the sale; pairs the year and the next by item,
+    store name and zip where the line count did not rise.
+
+    The eighteen-input join is ordered by hand: the fact is first reduced by
+    the small item and returns filters, then meets the customer side.
+    """
+    wh = Warehouse(spark, source)
+    refunds = F.col("cr_refunded_cash") + F.col("cr_reversed_charge") + F.col("cr_store_credit")
+    catalog_items = (
+        wh["catalog_sales"].select("cs_item_sk", "cs_order_number", "cs_ext_list_price")
+        .join(wh["catalog_returns"], (F.col("cs_item_sk") == F.col("cr_item_sk")) & (F.col("cs_order_number") == F.col("cr_order_number")))
+        .groupBy("cs_item_sk")
+        .agg(F.sum("cs_ext_list_price").alias("sale"), F.sum(refunds).alias("refund"))
+        .filter(F.col("sale") > F.lit(2) * F.col("refund"))
+        .select("cs_item_sk")
+    )
+    items = wh["item"].filter(
+        F.col("i_color").isin(list(colours))
+        & F.col("i_current_price").between(F.lit(price), F.lit(price + 10))
+        & F.col("i_current_price").between(F.lit(price + 1), F.lit(price + 15))
+    ).select("i_item_sk", "i_product_name")
+
+    def role(table, key, prefix, cols):
+        return wh[table].select(F.col(key).alias(f"{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+
+    address_cols = ["ca_street_number", "ca_street_name", "ca_city", "ca_zip"]
+    households = wh["household_demographics"].join(wh["income_band"], F.col("hd_income_band_sk") == F.col("ib_income_band_sk")).select(
+        "hd_demo_sk"
+    )
+    lines = (
+        wh["store_sales"]
+        .join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
+        .join(catalog_items, F.col("ss_item_sk") == F.col("cs_item_sk"), "left_semi")
+        .join(wh["store_returns"].select("sr_item_sk", "sr_ticket_number"),
+              (F.col("ss_item_sk") == F.col("sr_item_sk")) & (F.col("ss_ticket_number") == F.col("sr_ticket_number")))
+        .join(role("date_dim", "d_date_sk", "d1", ["d_year"]), F.col("ss_sold_date_sk") == F.col("d1_key"))
+        .join(wh["store"].select("s_store_sk", "s_store_name", "s_zip"), F.col("ss_store_sk") == F.col("s_store_sk"))
+        .join(wh["promotion"].select("p_promo_sk"), F.col("ss_promo_sk") == F.col("p_promo_sk"))
+        .join(role("customer_demographics", "cd_demo_sk", "cd1", ["cd_marital_status"]), F.col("ss_cdemo_sk") == F.col("cd1_key"))
+        .join(households.withColumnRenamed("hd_demo_sk", "hd1_key"), F.col("ss_hdemo_sk") == F.col("hd1_key"))
+        .join(role("customer_address", "ca_address_sk", "ad1", address_cols), F.col("ss_addr_sk") == F.col("ad1_key"))
+        .join(
+            wh["customer_dim"].select(
+                "c_customer_sk", "c_current_cdemo_sk", "c_current_hdemo_sk", "c_current_addr_sk",
+                "c_first_sales_date_sk", "c_first_shipto_date_sk",
+            ),
+            F.col("ss_customer_sk") == F.col("c_customer_sk"),
+        )
+        .join(role("customer_demographics", "cd_demo_sk", "cd2", ["cd_marital_status"]), F.col("c_current_cdemo_sk") == F.col("cd2_key"))
+        .filter(F.col("cd1_cd_marital_status") != F.col("cd2_cd_marital_status"))
+        .join(households.withColumnRenamed("hd_demo_sk", "hd2_key"), F.col("c_current_hdemo_sk") == F.col("hd2_key"))
+        .join(role("customer_address", "ca_address_sk", "ad2", address_cols), F.col("c_current_addr_sk") == F.col("ad2_key"))
+        .join(role("date_dim", "d_date_sk", "d2", ["d_year"]), F.col("c_first_sales_date_sk") == F.col("d2_key"))
+        .join(role("date_dim", "d_date_sk", "d3", ["d_year"]), F.col("c_first_shipto_date_sk") == F.col("d3_key"))
+    )
+    keys = {
+        "product_name": "i_product_name", "item_sk": "i_item_sk", "store_name": "s_store_name", "store_zip": "s_zip",
+        "b_street_number": "ad1_ca_street_number", "b_street_name": "ad1_ca_street_name", "b_city": "ad1_ca_city",
+        "b_zip": "ad1_ca_zip", "c_street_number": "ad2_ca_street_number", "c_street_name": "ad2_ca_street_name",
+        "c_city": "ad2_ca_city", "c_zip": "ad2_ca_zip", "syear": "d1_d_year", "fsyear": "d2_d_year", "s2year": "d3_d_year",
+    }
+    cross = lines.groupBy(*[F.col(c).alias(k) for k, c in keys.items()]).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.sum("ss_wholesale_cost").alias("s1"),
+        F.sum("ss_list_price").alias("s2"),
+        F.sum("ss_coupon_amt").alias("s3"),
+    )
+    first = cross.filter(F.col("syear") == year)
+    second = cross.filter(F.col("syear") == year + 1).select(
+        F.col("item_sk").alias("item_sk2"), F.col("store_name").alias("store_name2"), F.col("store_zip").alias("store_zip2"),
+        F.col("syear").alias("syear2"), F.col("cnt").alias("cnt2"),
+        F.col("s1").alias("s12"), F.col("s2").alias("s22"), F.col("s3").alias("s32"),
+    )
+    paired = first.join(
+        second,
+        (F.col("item_sk") == F.col("item_sk2")) & (F.col("store_name") == F.col("store_name2"))
+        & (F.col("store_zip") == F.col("store_zip2")) & (F.col("cnt2") <= F.col("cnt")),
+    )
+    out = paired.select(
+        "product_name", "store_name", "store_zip", "b_street_number", "b_street_name", "b_city", "b_zip",
+        "c_street_number", "c_street_name", "c_city", "c_zip", F.col("syear").alias("syear1"), F.col("cnt").alias("cnt1"),
+        F.col("s1").alias("s11"), F.col("s2").alias("s21"), F.col("s3").alias("s31"), "s12", "s22", "s32", "syear2", "cnt2",
+    )
+    return top(out, None, "product_name", "store_name", "cnt2", "s11", "s12")
