@@ -1,0 +1,16 @@
+WITH base AS (
+  SELECT t_hour, t_minute FROM store_sales, household_demographics, time_dim, store
+  WHERE ss_sold_time_sk = t_time_sk AND ss_hdemo_sk = hd_demo_sk AND ss_store_sk = s_store_sk
+    AND ((hd_dep_count = 0 AND hd_vehicle_count <= 2) OR (hd_dep_count = 3 AND hd_vehicle_count <= 5)
+      OR (hd_dep_count = 4 AND hd_vehicle_count <= 6))
+    AND s_store_name = 'ese'
+)
+SELECT count(*) FILTER (WHERE t_hour = 8 AND t_minute >= 30) AS h8_30_to_9,
+       count(*) FILTER (WHERE t_hour = 9 AND t_minute < 30) AS h9_to_9_30,
+       count(*) FILTER (WHERE t_hour = 9 AND t_minute >= 30) AS h9_30_to_10,
+       count(*) FILTER (WHERE t_hour = 10 AND t_minute < 30) AS h10_to_10_30,
+       count(*) FILTER (WHERE t_hour = 10 AND t_minute >= 30) AS h10_30_to_11,
+       count(*) FILTER (WHERE t_hour = 11 AND t_minute < 30) AS h11_to_11_30,
+       count(*) FILTER (WHERE t_hour = 11 AND t_minute >= 30) AS h11_30_to_12,
+       count(*) FILTER (WHERE t_hour = 12 AND t_minute < 30) AS h12_to_12_30
+FROM base

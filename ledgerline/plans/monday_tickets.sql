@@ -1,0 +1,12 @@
+SELECT c_last_name, c_first_name, substr(s_city, 1, 30) AS city, ss_ticket_number, amt, profit
+FROM (SELECT ss_ticket_number, ss_customer_sk, store.s_city, sum(ss_coupon_amt) AS amt, sum(ss_net_profit) AS profit
+      FROM store_sales, date_dim, store, household_demographics
+      WHERE store_sales.ss_sold_date_sk = date_dim.d_date_sk AND store_sales.ss_store_sk = store.s_store_sk
+        AND store_sales.ss_hdemo_sk = household_demographics.hd_demo_sk
+        AND (household_demographics.hd_dep_count = 1 OR household_demographics.hd_vehicle_count > 0)
+        AND date_dim.d_dow = 1 AND date_dim.d_year IN (1998, 1999, 2000)
+        AND store.s_number_employees BETWEEN 200 AND 295
+      GROUP BY ss_ticket_number, ss_customer_sk, ss_addr_sk, store.s_city) ms, customer_dim
+WHERE ss_customer_sk = c_customer_sk
+ORDER BY c_last_name NULLS LAST, c_first_name NULLS LAST, city NULLS LAST, profit NULLS LAST, ss_ticket_number, amt
+LIMIT 100

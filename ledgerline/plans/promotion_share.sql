@@ -1,0 +1,13 @@
+SELECT promotions, total, CAST(promotions AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS promotion_percent
+FROM (SELECT sum(ss_ext_sales_price) AS promotions
+      FROM store_sales, store, promotion, date_dim, customer_dim, customer_address, item
+      WHERE ss_sold_date_sk = d_date_sk AND ss_store_sk = s_store_sk AND ss_promo_sk = p_promo_sk
+        AND ss_customer_sk = c_customer_sk AND ca_address_sk = c_current_addr_sk AND ss_item_sk = i_item_sk
+        AND ca_gmt_offset = -6 AND i_category = 'Sports'
+        AND (p_channel_dmail = 'Y' OR p_channel_email = 'Y' OR p_channel_tv = 'Y')
+        AND s_gmt_offset = -6 AND d_year = 1998 AND d_moy = 11) promotional_sales,
+     (SELECT sum(ss_ext_sales_price) AS total
+      FROM store_sales, store, promotion, date_dim, customer_dim, customer_address, item
+      WHERE ss_sold_date_sk = d_date_sk AND ss_store_sk = s_store_sk AND ss_promo_sk = p_promo_sk
+        AND ss_customer_sk = c_customer_sk AND ca_address_sk = c_current_addr_sk AND ss_item_sk = i_item_sk
+        AND ca_gmt_offset = -6 AND i_category = 'Sports' AND s_gmt_offset = -6 AND d_year = 1998 AND d_moy = 11) all_sales

@@ -12,7 +12,7 @@ import pkgutil
 import duckdb
 
 import ledgerline.plans
-from ledgerline.schema import CORE_TABLES
+from ledgerline.schema import CORE_TABLES, TABLE_DDL
 
 
 def find_job(name: str):
@@ -28,10 +28,21 @@ def oracle_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))
 
 
+def needs_full_warehouse(sql: str) -> bool:
+    """Whether a statement reads a table beyond the twelve delivered ones."""
+    import re
+
+    words = set(re.findall(r"[a-z_]+", sql.lower()))
+    return any(t in words for t in TABLE_DDL if t not in CORE_TABLES)
+
+
 def run_duckdb(sql: str, root: str):
     con = duckdb.connect()
-    for table in CORE_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    for table in TABLE_DDL:
+        if os.path.exists(f"{root}/{table}.parquet"):
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+        elif os.path.isdir(f"{root}/{table}"):
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}/*.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()

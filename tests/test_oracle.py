@@ -1,13 +1,28 @@
-"""Every analysis with a DuckDB statement returns exactly that statement's rows."""
+"""Every analysis with a DuckDB statement returns exactly that statement's rows.
+
+Statements over the twelve delivered tables run on the sf0.01 data set;
+statements that read further dimensions run on a generated warehouse.
+"""
 
 import pytest
 
-from tests.oracle import close, compare, oracle_names
+import ledgerline.plans
+from ledgerline.plans import generate
+from tests.oracle import close, compare, needs_full_warehouse, oracle_names
+
+
+@pytest.fixture(scope="session")
+def full_warehouse(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    generate.generate_retail_tables(spark, root, scale=0.02, partitions=4)
+    return root
 
 
 @pytest.mark.parametrize("name", oracle_names())
-def test_matches_duckdb(spark, sf001, name):
-    spark_cols, duck_cols, got, want = compare(spark, name, sf001)
+def test_matches_duckdb(spark, sf001, request, name):
+    sql = ledgerline.plans.reference_sql(name)
+    root = request.getfixturevalue("full_warehouse") if needs_full_warehouse(sql) else sf001
+    spark_cols, duck_cols, got, want = compare(spark, name, root)
     assert [c.lower() for c in spark_cols] == [c.lower() for c in duck_cols]
     assert len(got) == len(want)
     assert close(got, want), (got[:5], want[:5])
