@@ -66,7 +66,7 @@ def profit_hierarchy(spark: SparkSession, source: str, month_seq: int = 1191) ->
         .join(dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
         .join(stores, F.col("ss_store_sk") == F.col("s_store_sk"))
     )
-    rolled = rollup_sums(lines, ["s_state", "s_county"], {"total_sum": "ss_net_profit"})
+    rolled = rollup_sums(lines, ["s_state", "s_county"], {"total_sum": "ss_net_profit"}, keep_type=True)
     ranked = _ranked_two_level(rolled, "s_state", "s_county", "total_sum", descending=True)
     ranked = ranked.withColumn("lochierarchy", F.col("lochierarchy").cast("int")).withColumn(
         "rank_within_parent", F.col("rank_within_parent").cast("int")
@@ -84,7 +84,7 @@ def web_revenue_hierarchy(spark: SparkSession, source: str, month_seq: int = 121
         .join(dates, F.col("ws_sold_date_sk") == F.col("d_date_sk"))
         .join(items, F.col("ws_item_sk") == F.col("i_item_sk"))
     )
-    rolled = rollup_sums(lines, ["i_category", "i_class"], {"total_sum": "ws_net_paid"})
+    rolled = rollup_sums(lines, ["i_category", "i_class"], {"total_sum": "ws_net_paid"}, keep_type=True)
     ranked = _ranked_two_level(rolled, "i_category", "i_class", "total_sum", descending=True)
     ranked = ranked.withColumn("lochierarchy", F.col("lochierarchy").cast("int")).withColumn(
         "rank_within_parent", F.col("rank_within_parent").cast("int")
