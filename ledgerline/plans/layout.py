@@ -52,9 +52,9 @@ def export_tables(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     for table in tables:
         df = wh[table]
-        if df.isEmpty():
-            continue
         rows = df.count()
+        if rows == 0:
+            continue
         if fmt == "catalog":
             write_catalog_table(spark, df, f"{database}.{table}", provider, properties)
         else:

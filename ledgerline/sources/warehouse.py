@@ -8,8 +8,6 @@ types never depend on what a file happens to contain.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schema import TABLE_DDL, schema_of
@@ -40,20 +38,25 @@ class Warehouse:
 
     @property
     def is_catalog(self) -> bool:
-        return "/" not in self.source and "://" not in self.source
+        return "/" not in self.source and ":" not in self.source
+
+    def _exists(self, path: str) -> bool:
+        """Whether ``path`` exists on its file system (local, HDFS, object store), asked through Hadoop."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
 
     def path_of(self, table: str) -> str:
         single = f"{self.source}/{table}.{self.fmt}"
-        if "://" in self.source or os.path.exists(single):
-            return single
-        return f"{self.source}/{table}"
+        return single if self._exists(single) else f"{self.source}/{table}"
 
     def has(self, table: str) -> bool:
         if table in self._given:
             return True
         if self.is_catalog:
             return self.spark.catalog.tableExists(f"{self.source}.{table}")
-        return os.path.exists(f"{self.source}/{table}.{self.fmt}") or os.path.exists(f"{self.source}/{table}")
+        return self._exists(f"{self.source}/{table}.{self.fmt}") or self._exists(f"{self.source}/{table}")
 
     def table(self, table: str) -> DataFrame:
         if table not in self._frames:
