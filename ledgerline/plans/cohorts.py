@@ -15,7 +15,6 @@ from ledgerline.channels import CATALOG, CHANNELS, STORE, WEB
 from ledgerline.functions.columns import first_chars
 from ledgerline.functions.ordering import top
 from ledgerline.operators.channel_union import union_channels
-from ledgerline.operators.groups import with_global_aggregate
 from ledgerline.sources import Warehouse
 
 
@@ -115,17 +114,31 @@ TRIPLE = ["i_brand_id", "i_class_id", "i_category_id"]
 
 
 def cross_channel_items(wh: Warehouse, year: int) -> tuple[DataFrame, DataFrame]:
-    """Items whose (brand, class, category) sold in every channel in ``year``..``year + 2``,
-    and the mean quantity times list price over all lines of those years (one row)."""
+    """Items whose (brand, class, category) sold in every channel in ``year``..``year + 2``, and the mean
+    quantity times list price over all lines of those years (one row).
+
+    Both come from one aggregation of the three years' lines per triple:
+    presence flags per channel, plus the sum and count of line values from
+    which the overall mean is taken (lines of unknown items form the NULL
+    triple, which counts in the mean but never qualifies).
+    """
     dates = wh["date_dim"].filter(F.col("d_year").between(year, year + 2)).select("d_date_sk")
     lines = union_channels(wh, ["sold_date_sk", "item_sk", "quantity", "list_price"]).join(
         dates, F.col("sold_date_sk") == F.col("d_date_sk")
     )
     items = wh["item"].select("i_item_sk", *TRIPLE)
-    triples = channel_presence(lines.join(items, F.col("item_sk") == F.col("i_item_sk")), TRIPLE)
-    triples = triples.filter(F.col("in_store") & F.col("in_catalog") & F.col("in_web")).select(*TRIPLE)
+    value = F.col("quantity") * F.col("list_price")
+    per_triple = lines.join(items, F.col("item_sk") == F.col("i_item_sk"), "left").groupBy(*TRIPLE).agg(
+        *[F.max(F.col("channel") == c).alias(f"in_{c}") for c in ("store", "catalog", "web")],
+        F.sum(value).alias("value_sum"),
+        F.count(value).alias("value_count"),
+    )
+    triples = per_triple.filter(F.col("in_store") & F.col("in_catalog") & F.col("in_web")).select(*TRIPLE)
     cross = items.join(triples, TRIPLE, "left_semi").select("i_item_sk", *TRIPLE)
-    average = lines.agg(F.avg(F.col("quantity") * F.col("list_price")).alias("average_sales"))
+    average_type = lines.select(F.avg(value).alias("a")).schema["a"].dataType
+    average = per_triple.agg(
+        (F.sum("value_sum") / F.sum("value_count")).cast(average_type).alias("average_sales")
+    )
     return cross, average
 
 
@@ -206,19 +219,24 @@ def _frequent_items(wh: Warehouse, year: int) -> DataFrame:
 
 
 def _best_customers(wh: Warehouse, year: int) -> DataFrame:
+    """Customers whose all-time store spend exceeds 95% of the largest spend of any customer in
+    ``year``..``year + 3``; both spends come from one aggregation per customer."""
     customers = wh["customer_dim"].select("c_customer_sk")
-    dates = wh["date_dim"].filter(F.col("d_year").between(year, year + 3)).select("d_date_sk")
-    lines = wh["store_sales"].select("ss_sold_date_sk", "ss_customer_sk", "ss_quantity", "ss_sales_price").join(
-        customers, F.col("ss_customer_sk") == F.col("c_customer_sk")
-    )
+    dates = wh["date_dim"].filter(F.col("d_year").between(year, year + 3)).select(F.col("d_date_sk").alias("in_window"))
     value = F.col("ss_quantity") * F.col("ss_sales_price")
-    window_max = (
-        lines.join(dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-        .groupBy("c_customer_sk").agg(F.sum(value).alias("csales"))
-        .agg(F.max("csales").alias("cmax"))
+    spend = (
+        wh["store_sales"].select("ss_sold_date_sk", "ss_customer_sk", "ss_quantity", "ss_sales_price")
+        .join(customers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
+        .join(F.broadcast(dates), F.col("ss_sold_date_sk") == F.col("in_window"), "left")
+        .groupBy("c_customer_sk")
+        .agg(
+            F.sum(value).alias("ssales"),
+            F.sum(F.when(F.col("in_window").isNotNull(), value)).alias("csales"),
+            F.count(F.when(F.col("in_window").isNotNull(), 1)).alias("window_lines"),
+        )
     )
-    all_time = lines.groupBy("c_customer_sk").agg(F.sum(value).alias("ssales"))
-    judged = with_global_aggregate(all_time, "cmax", F.first("cmax"), source=window_max)
+    window_max = spend.filter(F.col("window_lines") > 0).agg(F.max("csales").alias("cmax"))
+    judged = spend.crossJoin(F.broadcast(window_max))
     return judged.filter(F.col("ssales") > F.lit(0.95) * F.col("cmax")).select("c_customer_sk")
 
 
