@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.channels import CATALOG, CHANNELS, STORE, WEB
@@ -34,13 +36,15 @@ CUSTOMER_ATTRIBUTES = [
 
 
 def yearly_customer_totals(
-    wh: Warehouse, values: dict, years, attributes: list[str], aggregate: str = "sum"
+    wh: Warehouse, values: dict, year: int, attributes: list[str], aggregate: str = "sum"
 ) -> DataFrame:
-    """Per channel, customer business id, customer attributes and year: an aggregate of a line value.
+    """Per customer business id and attributes: an aggregate of a line value for every (channel, year) of
+    ``year`` and ``year + 1``, as columns ``<channel><1|2>_total`` with ``<channel><1|2>_lines`` counting
+    the lines behind it.
 
     ``values`` maps a :class:`~ledgerline.channels.Channel` to its line value
-    column. The channels are united first, so all of them are aggregated in
-    one shuffle.
+    column. The channels and both years are united and aggregated in one
+    shuffle, with partial aggregation before it.
     """
     frames = []
     for channel, value in values.items():
@@ -55,21 +59,19 @@ def yearly_customer_totals(
     lines = frames[0]
     for frame in frames[1:]:
         lines = lines.unionByName(frame)
-    dates = wh["date_dim"].filter(F.col("d_year").isin(list(years))).select("d_date_sk", "d_year")
+    dates = wh["date_dim"].filter(F.col("d_year").isin(year, year + 1)).select("d_date_sk", "d_year")
     customers = wh["customer_dim"].select("c_customer_sk", "c_customer_id", *attributes)
+    aggs = []
+    for channel in values:
+        for n, yr in ((1, year), (2, year + 1)):
+            hit = (F.col("channel") == channel.name) & (F.col("d_year") == yr)
+            aggs.append(AGGREGATES[aggregate](F.when(hit, F.col("value"))).alias(f"{channel.name}{n}_total"))
+            aggs.append(F.count(F.when(hit, 1)).alias(f"{channel.name}{n}_lines"))
     return (
         lines.join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
         .join(customers, F.col("customer_sk") == F.col("c_customer_sk"))
-        .groupBy("channel", "c_customer_id", *attributes, "d_year")
-        .agg(AGGREGATES[aggregate]("value").alias("year_total"))
-    )
-
-
-def _year_slice(totals: DataFrame, channel: str, year: int, tag: str, attributes: list[str]) -> DataFrame:
-    return totals.filter((F.col("channel") == channel) & (F.col("d_year") == year)).select(
-        F.col("c_customer_id").alias(f"{tag}_id"),
-        *[F.col(a).alias(f"{tag}_{a}") for a in attributes],
-        F.col("year_total").alias(f"{tag}_total"),
+        .groupBy("c_customer_id", *attributes)
+        .agg(*aggs)
     )
 
 
@@ -77,25 +79,20 @@ def _growth(tag: str) -> Column:
     return F.when(F.col(f"{tag}1_total") > 0, safe_ratio(F.col(f"{tag}2_total"), F.col(f"{tag}1_total")))
 
 
-def growth_leaders(
-    totals: DataFrame, year: int, leader: str, others: list[str], attributes: list[str]
-) -> DataFrame:
-    """Customer rows (from the store second-year totals) whose ``leader`` channel growth beats every other channel's.
+def growth_leaders(totals: DataFrame, leader: str, others: list[str], attributes: list[str]) -> DataFrame:
+    """Customer rows whose ``leader`` channel growth beats every other channel's, with the attributes of the
+    store second-year group (columns ``customer_id`` and ``store2_<attribute>``).
 
-    Each (channel, year) slice is matched on the business id alone, so an id
-    held by customers with different attributes yields every combination.
+    Each (channel, year) total is matched with the others on the business id
+    alone, so an id held by customers with different attributes yields every
+    combination of their groups. Ids with a single attribute group (almost
+    all) are judged on their own row; only ids with several groups go
+    through the combining self-join, which therefore stays small.
     """
     channels = [leader, *[o for o in others if o != leader]]
     if "store" not in channels:
         channels.append("store")
-    joined = None
-    for ch in channels:
-        for n, yr in ((1, year), (2, year + 1)):
-            part = _year_slice(totals, ch, yr, f"{ch}{n}", attributes)
-            if joined is None:
-                joined = part
-            else:
-                joined = joined.join(part, F.col(f"{channels[0]}1_id") == F.col(f"{ch}{n}_id"))
+    slots = [f"{ch}{n}" for ch in channels for n in (1, 2)]
     condition = None
     for ch in channels:
         part = F.col(f"{ch}1_total") > 0
@@ -103,7 +100,25 @@ def growth_leaders(
     for other in others:
         if other != leader:
             condition = condition & (_growth(leader) > _growth(other))
-    return joined.filter(condition)
+
+    groups = totals.withColumn("__groups", F.count(F.lit(1)).over(Window.partitionBy("c_customer_id")))
+    present = reduce(lambda a, b: a & b, [F.col(f"{slot}_lines") > 0 for slot in slots])
+    single = groups.filter((F.col("__groups") == 1) & present & condition).select(
+        F.col("c_customer_id").alias("customer_id"), *[F.col(a).alias(f"store2_{a}") for a in attributes]
+    )
+    several = groups.filter(F.col("__groups") > 1)
+    joined = None
+    for slot in slots:
+        part = several.filter(F.col(f"{slot}_lines") > 0).select(
+            F.col("c_customer_id").alias(f"{slot}_id"),
+            *[F.col(a).alias(f"{slot}_{a}") for a in attributes],
+            F.col(f"{slot}_total").alias(f"{slot}_total"),
+        )
+        joined = part if joined is None else joined.join(part, F.col(f"{slots[0]}_id") == F.col(f"{slot}_id"))
+    combined = joined.filter(condition).select(
+        F.col("store2_id").alias("customer_id"), *[F.col(f"store2_{a}") for a in attributes]
+    )
+    return single.unionByName(combined)
 
 
 def catalog_growth_leaders(
@@ -115,11 +130,11 @@ def catalog_growth_leaders(
         c: ((c.sc("ext_list_price") - c.sc("ext_wholesale_cost") - c.sc("ext_discount_amt")) + c.sc("ext_sales_price")) / 2
         for c in CHANNELS
     }
-    totals = yearly_customer_totals(wh, values, (year, year + 1), CUSTOMER_ATTRIBUTES)
-    matched = growth_leaders(totals, year, "catalog", ["store", "web"], CUSTOMER_ATTRIBUTES)
+    totals = yearly_customer_totals(wh, values, year, CUSTOMER_ATTRIBUTES)
+    matched = growth_leaders(totals, "catalog", ["store", "web"], CUSTOMER_ATTRIBUTES)
     suffix = attribute[2:] if attribute.startswith("c_") else attribute
     out = matched.select(
-        F.col("store2_id").alias("customer_id"),
+        "customer_id",
         F.col("store2_c_first_name").alias("customer_first_name"),
         F.col("store2_c_last_name").alias("customer_last_name"),
         F.col(f"store2_{attribute}").alias(f"customer_{suffix}"),
@@ -131,11 +146,11 @@ def web_growth_leaders(spark: SparkSession, source: str, year: int = 1998, attri
     """Customers whose web year-on-year growth of list price less discount beats their store growth."""
     wh = Warehouse(spark, source)
     values = {c: c.sc("ext_list_price") - c.sc("ext_discount_amt") for c in (STORE, WEB)}
-    totals = yearly_customer_totals(wh, values, (year, year + 1), CUSTOMER_ATTRIBUTES)
-    matched = growth_leaders(totals, year, "web", ["store"], CUSTOMER_ATTRIBUTES)
+    totals = yearly_customer_totals(wh, values, year, CUSTOMER_ATTRIBUTES)
+    matched = growth_leaders(totals, "web", ["store"], CUSTOMER_ATTRIBUTES)
     suffix = attribute[2:] if attribute.startswith("c_") else attribute
     out = matched.select(
-        F.col("store2_id").alias("customer_id"),
+        "customer_id",
         F.col("store2_c_first_name").alias("customer_first_name"),
         F.col("store2_c_last_name").alias("customer_last_name"),
         F.col(f"store2_{attribute}").alias(f"customer_{suffix}"),
@@ -150,10 +165,10 @@ def web_payment_growth(
     wh = Warehouse(spark, source)
     values = {c: c.sc("net_paid") for c in (STORE, WEB)}
     attributes = ["c_first_name", "c_last_name"]
-    totals = yearly_customer_totals(wh, values, (year, year + 1), attributes, aggregate)
-    matched = growth_leaders(totals, year, "web", ["store"], attributes)
+    totals = yearly_customer_totals(wh, values, year, attributes, aggregate)
+    matched = growth_leaders(totals, "web", ["store"], attributes)
     out = matched.select(
-        F.col("store2_id").alias("customer_id"),
+        "customer_id",
         F.col("store2_c_first_name").alias("customer_first_name"),
         F.col("store2_c_last_name").alias("customer_last_name"),
     )

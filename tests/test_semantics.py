@@ -213,3 +213,27 @@ def test_key_audit_counts_copies_and_null_keys(spark, scratch):
     rows = {r.table_name: r for r in audits.audit_primary_keys(spark, root).collect()}
     r = rows["store_sales"]
     assert (r.rows, r.null_key_rows, r.duplicate_keys, r.excess_rows) == (4, 1, 1, 2)
+
+
+def test_growth_slices_of_one_business_id_combine_across_customer_rows(spark, scratch):
+    # Made-up customers: two rows share the business id "X"; one bought in store, the other on the web.
+    days = calendar("1998-06-01", "1999-06-01")
+    y1, y2 = date_key("1998-06-01"), date_key("1999-06-01")
+    customers = [
+        {"c_customer_sk": 1, "c_customer_id": "X", "c_first_name": "Ann", "c_last_name": "Lee"},
+        {"c_customer_sk": 2, "c_customer_id": "X", "c_first_name": "Bo", "c_last_name": "Kim"},
+        {"c_customer_sk": 3, "c_customer_id": "X", "c_first_name": "Cy", "c_last_name": "Ng"},
+    ]
+    store = [
+        {"ss_sold_date_sk": y1, "ss_customer_sk": 1, "ss_item_sk": 1, "ss_ticket_number": 1, "ss_ext_list_price": money(100), "ss_ext_discount_amt": money(0)},
+        {"ss_sold_date_sk": y2, "ss_customer_sk": 1, "ss_item_sk": 1, "ss_ticket_number": 2, "ss_ext_list_price": money(110), "ss_ext_discount_amt": money(0)},
+        {"ss_sold_date_sk": y2, "ss_customer_sk": 3, "ss_item_sk": 1, "ss_ticket_number": 3, "ss_ext_list_price": money(50), "ss_ext_discount_amt": money(0)},
+    ]
+    web = [
+        {"ws_sold_date_sk": y1, "ws_bill_customer_sk": 2, "ws_item_sk": 1, "ws_order_number": 1, "ws_ext_list_price": money(100), "ws_ext_discount_amt": money(0)},
+        {"ws_sold_date_sk": y2, "ws_bill_customer_sk": 2, "ws_item_sk": 1, "ws_order_number": 2, "ws_ext_list_price": money(300), "ws_ext_discount_amt": money(0)},
+    ]
+    root = write_warehouse(spark, scratch, {"date_dim": days, "customer_dim": customers, "store_sales": store, "web_sales": web})
+    rows = growth.web_growth_leaders(spark, root, year=1998).collect()
+    # Second-year store groups: Ann (110, growth 1.1) and Cy (50, growth 0.5); web growth 3 beats both.
+    assert sorted((r.customer_id, r.customer_first_name) for r in rows) == [("X", "Ann"), ("X", "Cy")]
