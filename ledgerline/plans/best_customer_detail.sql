@@ -5,7 +5,7 @@ WITH frequent_ss_items AS (
   GROUP BY substr(i_item_desc, 1, 30), i_item_sk, d_date
   HAVING count(*) > 4
 ), max_store_sales AS (
-  SELECT max(csales) AS tpcds_cmax FROM (
+  SELECT max(csales) AS cmax FROM (
     SELECT c_customer_sk, sum(ss_quantity * ss_sales_price) AS csales
     FROM store_sales, customer_dim, date_dim
     WHERE ss_customer_sk = c_customer_sk AND ss_sold_date_sk = d_date_sk AND d_year IN (1998, 1999, 2000, 2001)
