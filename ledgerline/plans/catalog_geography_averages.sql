@@ -1,0 +1,15 @@
+SELECT i_item_id, ca_country, ca_state, ca_county,
+       avg(CAST(cs_quantity AS DECIMAL(12,2))) AS agg1, avg(CAST(cs_list_price AS DECIMAL(12,2))) AS agg2,
+       avg(CAST(cs_coupon_amt AS DECIMAL(12,2))) AS agg3, avg(CAST(cs_sales_price AS DECIMAL(12,2))) AS agg4,
+       avg(CAST(cs_net_profit AS DECIMAL(12,2))) AS agg5, avg(CAST(c_birth_year AS DECIMAL(12,2))) AS agg6,
+       avg(CAST(cd1.cd_dep_count AS DECIMAL(12,2))) AS agg7
+FROM catalog_sales, customer_demographics cd1, customer_demographics cd2, customer_dim, customer_address, date_dim, item
+WHERE cs_sold_date_sk = d_date_sk AND cs_item_sk = i_item_sk AND cs_bill_cdemo_sk = cd1.cd_demo_sk
+  AND cs_bill_customer_sk = c_customer_sk AND cd1.cd_gender = 'F' AND cd1.cd_education_status = 'Advanced Degree'
+  AND c_current_cdemo_sk = cd2.cd_demo_sk AND c_current_addr_sk = ca_address_sk
+  AND c_birth_month IN (11, 6, 7, 8, 10, 9) AND d_year = 1999
+  AND ca_state IN ('AR', 'MI', 'TX', 'KS', 'MD', 'WA', 'WV')
+GROUP BY ROLLUP (i_item_id, ca_country, ca_state, ca_county)
+HAVING count(*) > 0
+ORDER BY ca_country NULLS LAST, ca_state NULLS LAST, ca_county NULLS LAST, i_item_id NULLS LAST
+LIMIT 100

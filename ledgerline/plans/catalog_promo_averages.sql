@@ -1,0 +1,8 @@
+SELECT i_item_id, avg(cs_quantity) AS agg1, avg(cs_list_price) AS agg2, avg(cs_coupon_amt) AS agg3, avg(cs_sales_price) AS agg4
+FROM catalog_sales, customer_demographics, date_dim, item, promotion
+WHERE cs_sold_date_sk = d_date_sk AND cs_item_sk = i_item_sk AND cs_bill_cdemo_sk = cd_demo_sk AND cs_promo_sk = p_promo_sk
+  AND cd_gender = 'M' AND cd_marital_status = 'M' AND cd_education_status = 'Primary'
+  AND (p_channel_email = 'N' OR p_channel_event = 'N') AND d_year = 2001
+GROUP BY i_item_id
+ORDER BY i_item_id
+LIMIT 100

@@ -1,0 +1,21 @@
+SELECT cd_gender, cd_marital_status, cd_education_status, count(*) AS cnt1, cd_purchase_estimate, count(*) AS cnt2,
+       cd_credit_rating, count(*) AS cnt3, cd_dep_count, count(*) AS cnt4, cd_dep_employed_count, count(*) AS cnt5,
+       cd_dep_college_count, count(*) AS cnt6
+FROM customer_dim c, customer_address ca, customer_demographics
+WHERE c.c_current_addr_sk = ca.ca_address_sk
+  AND ca_county IN ('Hickory County', 'Crook County', 'Uinta County', 'Fillmore County', 'Burt County')
+  AND cd_demo_sk = c.c_current_cdemo_sk
+  AND EXISTS (SELECT * FROM store_sales, date_dim
+              WHERE c.c_customer_sk = ss_customer_sk AND ss_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy BETWEEN 2 AND 5)
+  AND EXISTS (SELECT * FROM (
+                SELECT ws_bill_customer_sk AS customer_sk, d_year, d_moy FROM web_sales, date_dim
+                WHERE ws_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy BETWEEN 2 AND 5
+                UNION ALL
+                SELECT cs_ship_customer_sk AS customer_sk, d_year, d_moy FROM catalog_sales, date_dim
+                WHERE cs_sold_date_sk = d_date_sk AND d_year = 2002 AND d_moy BETWEEN 2 AND 5) x
+              WHERE c.c_customer_sk = customer_sk)
+GROUP BY cd_gender, cd_marital_status, cd_education_status, cd_purchase_estimate, cd_credit_rating, cd_dep_count,
+         cd_dep_employed_count, cd_dep_college_count
+ORDER BY cd_gender, cd_marital_status, cd_education_status, cd_purchase_estimate, cd_credit_rating, cd_dep_count,
+         cd_dep_employed_count, cd_dep_college_count
+LIMIT 100

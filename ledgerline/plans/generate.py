@@ -49,6 +49,9 @@ REASONS = ("Package was damaged", "Stopped working", "Did not get it on time", "
 SHIP_MODE_TYPES = ("REGULAR", "EXPRESS", "NEXT DAY", "OVERNIGHT", "TWO DAY", "LIBRARY")
 CARRIERS = ("UPS", "FEDEX", "AIRBORNE", "USPS", "DHL", "TBS", "ZHOU", "ZOUROS", "MSC", "LATVIAN", "ALLIANCE", "ORIENTAL", "BARIAN", "BOXBUNDLES", "GREAT EASTERN", "DIAMOND", "RUPEKSA", "GERMA", "HARMSTORF", "PRIVATECARRIER")
 STATES = ("AL", "AR", "CA", "CO", "GA", "IA", "IL", "IN", "KS", "KY", "LA", "MI", "MN", "MO", "MS", "NC", "NE", "NY", "OH", "OK", "SC", "SD", "TN", "TX", "VA", "WA", "WI")
+# Place names shared by stores and customer addresses.
+CITIES = ("Pleasant Valley", "Pleasant Hill", "Riverside", "Greenwood", "Pleasant Grove", "Oakland", "Midway", "Kingston", "Fairview", "Centerville", "Five Points", "Oak Grove", "Springdale", "Union", "Salem", "Franklin", "Glendale", "Mount Pleasant", "Shiloh", "Woodville")
+COUNTIES = ("Ziebach County", "Fairfield County", "Walker County", "Williamson County", "Luce County", "Barrow County", "Daviess County", "Franklin Parish", "Richland County", "Hickory County", "Crook County", "Uinta County", "Fillmore County", "Burt County", "Bronx County", "Orange County")
 WORDS = ("able", "bridge", "clear", "common", "final", "garden", "gentle", "happy", "heavy", "letter", "light", "machine", "market", "method", "modern", "narrow", "plain", "public", "ready", "river", "season", "signal", "steady", "travel", "useful", "voice", "warm", "window")
 
 # Rows per unit of scale factor.
@@ -390,12 +393,12 @@ def customer_address(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
         F.concat_ws(" ", _pick(WORDS, _h("sn1", seed, i)), _pick(WORDS, _h("sn2", seed, i))).alias("ca_street_name"),
         _pick(("Street", "Ave", "Blvd", "Way", "Lane", "Dr.", "Ct."), _h("sty", seed, i)).alias("ca_street_type"),
         F.concat(F.lit("Suite "), _between("ste", seed, 1, 500, i).cast("string")).alias("ca_suite_number"),
-        F.concat(F.lit("City"), (_h("cty", seed, i) % 40).cast("string")).alias("ca_city"),
-        F.concat(F.lit("County"), (_h("cty", seed, i) % 40).cast("string"), F.lit(" County")).alias("ca_county"),
+        _pick(CITIES, _h("cty", seed, i)).alias("ca_city"),
+        _pick(COUNTIES, _h("cny", seed, i)).alias("ca_county"),
         _pick(STATES, state).alias("ca_state"),
         F.lpad((10000 + _h("zip", seed, i) % 90000).cast("string"), 5, "0").alias("ca_zip"),
         F.lit("United States").alias("ca_country"),
-        (F.lit(-5) - (state % 4)).cast("decimal(5,2)").alias("ca_gmt_offset"),
+        (F.lit(-5) - (state % 2)).cast("decimal(5,2)").alias("ca_gmt_offset"),
         _pick(("single family", "apartment", "condo"), _h("loc", seed, i)).alias("ca_location_type"),
     )
     return _conform(out, "customer_address")
@@ -438,12 +441,12 @@ def store(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
         _between("mkt", seed, 1, 10, i).cast("int").alias("s_market_id"),
         F.lit(1).alias("s_company_id"),
         F.lit("Unknown").alias("s_company_name"),
-        F.concat(F.lit("City"), (_h("cty", seed, i) % 40).cast("string")).alias("s_city"),
-        F.concat(F.lit("County"), (_h("cty", seed, i) % 40).cast("string"), F.lit(" County")).alias("s_county"),
+        _pick(CITIES, _h("cty", seed, i)).alias("s_city"),
+        _pick(COUNTIES, _h("cny", seed, i)).alias("s_county"),
         _pick(STATES, _h("sst", seed, i)).alias("s_state"),
         F.lpad((10000 + _h("zip", seed, i) % 90000).cast("string"), 5, "0").alias("s_zip"),
         F.lit("United States").alias("s_country"),
-        F.lit(-5).cast("decimal(5,2)").alias("s_gmt_offset"),
+        (F.lit(-5) - _h("sgm", seed, i) % 2).cast("decimal(5,2)").alias("s_gmt_offset"),
         F.lit(0.05).cast("decimal(5,2)").alias("s_tax_percentage"),
     )
     return _conform(out, "store")

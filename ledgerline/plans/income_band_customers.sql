@@ -1,0 +1,7 @@
+SELECT c_customer_id AS customer_id, coalesce(c_last_name, '') || ', ' || coalesce(c_first_name, '') AS customername
+FROM customer_dim, customer_address, customer_demographics, household_demographics, income_band, store_returns
+WHERE ca_city = 'Kingston' AND c_current_addr_sk = ca_address_sk AND ib_lower_bound >= 44728 AND ib_upper_bound <= 44728 + 50000
+  AND ib_income_band_sk = hd_income_band_sk AND cd_demo_sk = c_current_cdemo_sk AND hd_demo_sk = c_current_hdemo_sk
+  AND sr_cdemo_sk = cd_demo_sk
+ORDER BY customer_id, customername
+LIMIT 100

@@ -1,0 +1,14 @@
+SELECT c_last_name, c_first_name, ca_city, bought_city, ss_ticket_number, extended_price, extended_tax, list_price
+FROM (SELECT ss_ticket_number, ss_customer_sk, ca_city AS bought_city, sum(ss_ext_sales_price) AS extended_price,
+             sum(ss_ext_list_price) AS list_price, sum(ss_ext_tax) AS extended_tax
+      FROM store_sales, date_dim, store, household_demographics, customer_address
+      WHERE store_sales.ss_sold_date_sk = date_dim.d_date_sk AND store_sales.ss_store_sk = store.s_store_sk
+        AND store_sales.ss_hdemo_sk = household_demographics.hd_demo_sk AND store_sales.ss_addr_sk = customer_address.ca_address_sk
+        AND date_dim.d_dom BETWEEN 1 AND 2
+        AND (household_demographics.hd_dep_count = 8 OR household_demographics.hd_vehicle_count = 0)
+        AND date_dim.d_year IN (1998, 1999, 2000) AND store.s_city IN ('Oakland', 'Midway')
+      GROUP BY ss_ticket_number, ss_customer_sk, ss_addr_sk, ca_city) dn, customer_dim, customer_address current_addr
+WHERE ss_customer_sk = c_customer_sk AND customer_dim.c_current_addr_sk = current_addr.ca_address_sk
+  AND current_addr.ca_city <> bought_city
+ORDER BY c_last_name NULLS LAST, ss_ticket_number, c_first_name NULLS LAST, ca_city NULLS LAST, bought_city NULLS LAST
+LIMIT 100

@@ -1,0 +1,10 @@
+SELECT i_item_id, s_state, CAST(grouping(s_state) AS INTEGER) AS g_state, avg(ss_quantity) AS agg1, avg(ss_list_price) AS agg2,
+       avg(ss_coupon_amt) AS agg3, avg(ss_sales_price) AS agg4
+FROM store_sales, customer_demographics, date_dim, store, item
+WHERE ss_sold_date_sk = d_date_sk AND ss_item_sk = i_item_sk AND ss_store_sk = s_store_sk AND ss_cdemo_sk = cd_demo_sk
+  AND cd_gender = 'F' AND cd_marital_status = 'S' AND cd_education_status = 'Primary' AND d_year = 1999
+  AND s_state IN ('OH', 'LA', 'GA', 'AL', 'SD', 'SC')
+GROUP BY ROLLUP (i_item_id, s_state)
+HAVING count(*) > 0
+ORDER BY i_item_id NULLS LAST, s_state NULLS LAST
+LIMIT 100

@@ -1,0 +1,18 @@
+SELECT ca_state, cd_gender, cd_marital_status, cd_dep_count, cd_dep_employed_count, cd_dep_college_count, count(*) AS cnt,
+       stddev_samp(cd_dep_count)::DOUBLE AS cd_dep_count_agg1, max(cd_dep_count)::DOUBLE AS cd_dep_count_agg2, min(cd_dep_count)::DOUBLE AS cd_dep_count_agg3,
+       stddev_samp(cd_dep_employed_count)::DOUBLE AS cd_dep_employed_count_agg1, max(cd_dep_employed_count)::DOUBLE AS cd_dep_employed_count_agg2, min(cd_dep_employed_count)::DOUBLE AS cd_dep_employed_count_agg3,
+       stddev_samp(cd_dep_college_count)::DOUBLE AS cd_dep_college_count_agg1, max(cd_dep_college_count)::DOUBLE AS cd_dep_college_count_agg2, min(cd_dep_college_count)::DOUBLE AS cd_dep_college_count_agg3
+FROM customer_dim c, customer_address ca, customer_demographics
+WHERE c.c_current_addr_sk = ca.ca_address_sk AND cd_demo_sk = c.c_current_cdemo_sk
+  AND EXISTS (SELECT * FROM store_sales, date_dim
+              WHERE c.c_customer_sk = ss_customer_sk AND ss_sold_date_sk = d_date_sk AND d_year = 2002 AND d_qoy < 4)
+  AND EXISTS (SELECT * FROM (
+                SELECT ws_bill_customer_sk AS customsk FROM web_sales, date_dim
+                WHERE ws_sold_date_sk = d_date_sk AND d_year = 2002 AND d_qoy < 4
+                UNION ALL
+                SELECT cs_ship_customer_sk AS customsk FROM catalog_sales, date_dim
+                WHERE cs_sold_date_sk = d_date_sk AND d_year = 2002 AND d_qoy < 4) x
+              WHERE x.customsk = c.c_customer_sk)
+GROUP BY ca_state, cd_gender, cd_marital_status, cd_dep_count, cd_dep_employed_count, cd_dep_college_count
+ORDER BY ca_state NULLS LAST, cd_gender, cd_marital_status, cd_dep_count, cd_dep_employed_count, cd_dep_college_count
+LIMIT 100

@@ -95,7 +95,7 @@ def promotion_share(
         .join(wh["customer_dim"].select("c_customer_sk", "c_current_addr_sk"), F.col("ss_customer_sk") == F.col("c_customer_sk"))
         .join(zone_addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
         .join(wh["item"].filter(F.col("i_category") == category).select("i_item_sk"), F.col("ss_item_sk") == F.col("i_item_sk"))
-        .join(F.broadcast(promoted), F.col("ss_promo_sk") == F.col("promoted_sk"), "left")
+        .join(promoted, F.col("ss_promo_sk") == F.col("promoted_sk"), "left")
     )
     sums = lines.agg(
         F.sum(F.when(F.col("promoted_sk").isNotNull(), F.col("ss_ext_sales_price"))).alias("promotions"),

@@ -1,0 +1,13 @@
+SELECT c_last_name, c_first_name, ca_city, bought_city, ss_ticket_number, amt, profit
+FROM (SELECT ss_ticket_number, ss_customer_sk, ca_city AS bought_city, sum(ss_coupon_amt) AS amt, sum(ss_net_profit) AS profit
+      FROM store_sales, date_dim, store, household_demographics, customer_address
+      WHERE store_sales.ss_sold_date_sk = date_dim.d_date_sk AND store_sales.ss_store_sk = store.s_store_sk
+        AND store_sales.ss_hdemo_sk = household_demographics.hd_demo_sk AND store_sales.ss_addr_sk = customer_address.ca_address_sk
+        AND (household_demographics.hd_dep_count = 6 OR household_demographics.hd_vehicle_count = -1)
+        AND date_dim.d_dow IN (6, 0) AND date_dim.d_year IN (1998, 1999, 2000)
+        AND store.s_city IN ('Pleasant Valley', 'Pleasant Hill', 'Riverside', 'Greenwood', 'Pleasant Grove')
+      GROUP BY ss_ticket_number, ss_customer_sk, ss_addr_sk, ca_city) dn, customer_dim, customer_address current_addr
+WHERE ss_customer_sk = c_customer_sk AND customer_dim.c_current_addr_sk = current_addr.ca_address_sk
+  AND current_addr.ca_city <> bought_city
+ORDER BY c_last_name NULLS LAST, c_first_name NULLS LAST, ca_city NULLS LAST, bought_city NULLS LAST, ss_ticket_number, amt, profit
+LIMIT 100
