@@ -1,0 +1,45 @@
+WITH ssr AS (
+  SELECT s_store_id AS outlet, sum(sales_price) AS sales, sum(profit) AS profit, sum(return_amt) AS returns, sum(net_loss) AS profit_loss
+  FROM (SELECT ss_store_sk AS store_sk, ss_sold_date_sk AS date_sk, ss_ext_sales_price AS sales_price, ss_net_profit AS profit,
+               CAST(0 AS DECIMAL(7,2)) AS return_amt, CAST(0 AS DECIMAL(7,2)) AS net_loss
+        FROM store_sales
+        UNION ALL
+        SELECT sr_store_sk, sr_returned_date_sk, CAST(0 AS DECIMAL(7,2)), CAST(0 AS DECIMAL(7,2)), sr_return_amt, sr_net_loss
+        FROM store_returns) salesreturns, date_dim, store
+  WHERE date_sk = d_date_sk AND d_date BETWEEN DATE '1999-08-24' AND DATE '1999-08-24' + INTERVAL 14 DAY AND store_sk = s_store_sk
+  GROUP BY s_store_id
+), csr AS (
+  SELECT CAST(page_sk AS VARCHAR) AS outlet, sum(sales_price) AS sales, sum(profit) AS profit, sum(return_amt) AS returns,
+         sum(net_loss) AS profit_loss
+  FROM (SELECT cs_catalog_page_sk AS page_sk, cs_sold_date_sk AS date_sk, cs_ext_sales_price AS sales_price, cs_net_profit AS profit,
+               CAST(0 AS DECIMAL(7,2)) AS return_amt, CAST(0 AS DECIMAL(7,2)) AS net_loss
+        FROM catalog_sales
+        UNION ALL
+        SELECT cr_catalog_page_sk, cr_returned_date_sk, CAST(0 AS DECIMAL(7,2)), CAST(0 AS DECIMAL(7,2)), cr_return_amount, cr_net_loss
+        FROM catalog_returns) salesreturns, date_dim
+  WHERE date_sk = d_date_sk AND d_date BETWEEN DATE '1999-08-24' AND DATE '1999-08-24' + INTERVAL 14 DAY AND page_sk IS NOT NULL
+  GROUP BY page_sk
+), wsr AS (
+  SELECT CAST(wsr_web_site_sk AS VARCHAR) AS outlet, sum(sales_price) AS sales, sum(profit) AS profit, sum(return_amt) AS returns,
+         sum(net_loss) AS profit_loss
+  FROM (SELECT ws_web_site_sk AS wsr_web_site_sk, ws_sold_date_sk AS date_sk, ws_ext_sales_price AS sales_price,
+               ws_net_profit AS profit, CAST(0 AS DECIMAL(7,2)) AS return_amt, CAST(0 AS DECIMAL(7,2)) AS net_loss
+        FROM web_sales
+        UNION ALL
+        SELECT ws_web_site_sk, wr_returned_date_sk, CAST(0 AS DECIMAL(7,2)), CAST(0 AS DECIMAL(7,2)), wr_return_amt, wr_net_loss
+        FROM web_returns LEFT OUTER JOIN web_sales ON wr_item_sk = ws_item_sk AND wr_order_number = ws_order_number) salesreturns,
+       date_dim
+  WHERE date_sk = d_date_sk AND d_date BETWEEN DATE '1999-08-24' AND DATE '1999-08-24' + INTERVAL 14 DAY
+    AND wsr_web_site_sk IS NOT NULL
+  GROUP BY wsr_web_site_sk
+)
+SELECT channel, id, sum(sales) AS sales, sum(returns) AS returns, sum(profit) AS profit
+FROM (SELECT 'store channel' AS channel, 'store' || outlet AS id, sales, returns, profit - profit_loss AS profit FROM ssr
+      UNION ALL
+      SELECT 'catalog channel', 'catalog_page' || outlet, sales, returns, profit - profit_loss FROM csr
+      UNION ALL
+      SELECT 'web channel', 'web_site' || outlet, sales, returns, profit - profit_loss FROM wsr) x
+GROUP BY ROLLUP (channel, id)
+HAVING count(*) > 0
+ORDER BY channel NULLS LAST, id NULLS LAST, sales NULLS LAST, returns NULLS LAST, profit NULLS LAST
+LIMIT 100
