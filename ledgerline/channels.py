@@ -74,4 +74,3 @@ WEB = Channel(
 )
 
 CHANNELS = (STORE, CATALOG, WEB)
-BY_NAME = {c.name: c for c in CHANNELS}

@@ -27,13 +27,3 @@ def safe_ratio(numerator, denominator) -> Column:
 def first_chars(c, n: int) -> Column:
     """The first ``n`` characters of a string (SQL ``substr(c, 1, n)``)."""
     return F.substring(col(c), 1, n)
-
-
-def sum_when(condition: Column, value) -> Column:
-    """Sum of ``value`` over rows where ``condition`` holds; NULL when none do."""
-    return F.sum(F.when(condition, col(value)))
-
-
-def count_when(condition: Column) -> Column:
-    """Number of rows where ``condition`` holds (0 when none do)."""
-    return F.count(F.when(condition, F.lit(1)))

@@ -28,7 +28,7 @@ def rollup_sums(df: DataFrame, keys: list[str], sums: dict[str, str | Column], k
     return rolled.withColumn("__level", level.cast("int"))
 
 
-def rank_within_parent(df: DataFrame, parent: str, child: str, measure: str, descending: bool) -> Column:
+def rank_within_parent(parent: str, child: str, measure: str, descending: bool) -> Column:
     """Rank of ``measure`` among rows of the same level and, for child rows, the same parent.
 
     Expects the columns of :func:`rollup_sums` for a two-key hierarchy.

@@ -178,7 +178,7 @@ def multi_warehouse_orders(spark: SparkSession, source: str, start: str = "2000-
     return _order_summary(lines, CATALOG)
 
 
-def _ship_state(wh: Warehouse, channel: Channel, state: str) -> DataFrame:
+def _ship_state(wh: Warehouse, state: str) -> DataFrame:
     return wh["customer_address"].filter(F.col("ca_state") == state).select(F.col("ca_address_sk").alias("ship_addr"))
 
 
@@ -194,7 +194,7 @@ def catalog_split_orders(
     set carries call centers)."""
     wh = Warehouse(spark, source)
     lines = split_order_lines(wh, CATALOG, start).join(
-        _ship_state(wh, CATALOG, state), F.col("cs_ship_addr_sk") == F.col("ship_addr")
+        _ship_state(wh, state), F.col("cs_ship_addr_sk") == F.col("ship_addr")
     )
     if wh.has("call_center"):
         centers = wh["call_center"].filter(F.col("cc_county").isin(list(counties))).select("cc_call_center_sk")
@@ -216,7 +216,7 @@ def web_split_orders(
     shipped to one state within 60 days of a date, on one company's sites (when the data set carries sites)."""
     wh = Warehouse(spark, source)
     lines = split_order_lines(wh, WEB, start).join(
-        _ship_state(wh, WEB, state), F.col("ws_ship_addr_sk") == F.col("ship_addr")
+        _ship_state(wh, state), F.col("ws_ship_addr_sk") == F.col("ship_addr")
     )
     lines = _company_sites(wh, lines, company)
     return _order_summary(_unreturned(lines, wh, WEB), WEB)
@@ -228,7 +228,7 @@ def returned_split_orders(
     """Order count, shipping cost and profit for web orders sent from several warehouses that do have a return."""
     wh = Warehouse(spark, source)
     lines = split_order_lines(wh, WEB, start, line_needs_warehouse=False).join(
-        _ship_state(wh, WEB, state), F.col("ws_ship_addr_sk") == F.col("ship_addr")
+        _ship_state(wh, state), F.col("ws_ship_addr_sk") == F.col("ship_addr")
     )
     lines = _company_sites(wh, lines, company)
     returned = wh["web_returns"].select(F.col("wr_order_number").alias("ret_order"))

@@ -12,7 +12,7 @@ from ledgerline.sources import Warehouse
 
 
 def _ranked_two_level(rolled: DataFrame, parent: str, child: str, measure: str, descending: bool) -> DataFrame:
-    ranked = rolled.withColumn("rank_within_parent", rank_within_parent(rolled, parent, child, measure, descending))
+    ranked = rolled.withColumn("rank_within_parent", rank_within_parent(parent, child, measure, descending))
     return ranked.withColumn("lochierarchy", F.col("__level")).withColumn(
         "__parent_order", F.when(F.col("__level") == 0, F.col(parent))
     )

@@ -388,7 +388,3 @@ def schema_of(table: str) -> StructType:
         name, type_name = column.split()
         fields.append(StructField(name, _column_type(type_name), True))
     return StructType(fields)
-
-
-def columns_of(table: str) -> list[str]:
-    return [f.name for f in schema_of(table).fields]

@@ -88,6 +88,7 @@ def split_fields(line: Column, delimiter: str = "|", encoding: str = LATIN_1) ->
 
 
 def parse_delimited_lines(lines: DataFrame, delimiter: str = "|", encoding: str = LATIN_1) -> DataFrame:
-    """Split numbered raw lines (``line_no``, ``line`` bytes) into ``fields`` and their count ``n_fields``."""
+    """Replace the raw ``line`` bytes by its ``fields`` and their count ``n_fields``; other columns
+    (a line number, the source file) are kept."""
     fields = split_fields(F.col("line"), delimiter, encoding)
-    return lines.select("line_no", fields.alias("fields")).withColumn("n_fields", F.size("fields"))
+    return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields")).drop("line")

@@ -78,3 +78,13 @@ def test_unified_view_keeps_every_row(spark, sf001):
     view = unified_channel_sales(spark, sf001)
     assert view.count() == sum(wh[t].count() for t in ("store_sales", "catalog_sales", "web_sales"))
     assert view.filter(F.col("channel") == "catalog").agg(F.sum("net_profit")).first()[0] == wh["catalog_sales"].agg(F.sum("cs_net_profit")).first()[0]
+
+
+def test_raw_text_files_split_into_fields(spark, scratch):
+    from ledgerline.sources.text import raw_lines
+
+    # Made-up lines: Latin-1 accents, a padded line and an empty last field.
+    with open(f"{scratch}/part-0.dat", "wb") as fh:
+        fh.write("1|Zoë|x\n  2|Ôtto|\t\n".encode("latin-1"))
+    rows = parse_delimited_lines(raw_lines(spark, scratch)).select("fields", "n_fields").collect()
+    assert sorted((r.fields, r.n_fields) for r in rows) == [(["1", "Zoë", "x"], 3), (["2", "Ôtto", ""], 3)]
