@@ -154,6 +154,34 @@ def load_dimensions(
     return spark.createDataFrame(summary, schema)
 
 
+def register_partitioned_tables(
+    spark: SparkSession,
+    database: str,
+    root: str,
+    fmt: str = "parquet",
+    tables=tuple(PARTITION_KEYS),
+    database_location: str | None = None,
+) -> dict[str, str]:
+    """Declare the sales and returns facts under ``<root>/<table>`` as external tables of ``database``,
+    partitioned by their date key (stored last), without touching the data.
+
+    The catalog knows no partition yet; :func:`recover_partitions` registers
+    those found on storage. Returns the qualified names with their partition
+    column.
+    """
+    _create_database(spark, database, database_location)
+    names = {}
+    for table in tables:
+        key = PARTITION_KEYS[table]
+        fields = [f for f in schema_of(table).fields if f.name != key] + [schema_of(table)[key]]
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+        name = f"{database}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} PARTITIONED BY ({key}) LOCATION '{root}/{table}'")
+        names[name] = key
+    return names
+
+
 def recover_partitions(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Register partition folders found on storage for partitioned catalog tables.
 
@@ -179,6 +207,6 @@ __all__ = [
     "register_text_warehouse",
     "load_partitioned_facts",
     "load_dimensions",
+    "register_partitioned_tables",
     "recover_partitions",
-    "schema_of",
 ]
