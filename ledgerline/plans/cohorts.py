@@ -26,13 +26,22 @@ def channel_presence(lines: DataFrame, keys: list[str], channels=("store", "cata
 
 
 def _named_shoppers(wh: Warehouse, month_seq: int) -> DataFrame:
+    """(channel, last name, first name, date) of lines sold in twelve months.
+
+    Lines are first reduced to distinct (channel, customer, date) - partial
+    aggregation collapses a customer's many lines, such as the house
+    account's, before any shuffle - and only then joined to the customers.
+    """
     dates = wh["date_dim"].filter(F.col("d_month_seq").between(month_seq, month_seq + 11)).select("d_date_sk", "d_date")
     customers = wh["customer_dim"].select("c_customer_sk", "c_last_name", "c_first_name")
-    return (
+    visits = (
         union_channels(wh, ["sold_date_sk", "customer_sk"])
         .join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
-        .join(customers, F.col("customer_sk") == F.col("c_customer_sk"))
-        .select("channel", "c_last_name", "c_first_name", "d_date")
+        .select("channel", "customer_sk", "d_date")
+        .distinct()
+    )
+    return visits.join(customers, F.col("customer_sk") == F.col("c_customer_sk")).select(
+        "channel", "c_last_name", "c_first_name", "d_date"
     )
 
 
@@ -220,20 +229,21 @@ def _frequent_items(wh: Warehouse, year: int) -> DataFrame:
 
 def _best_customers(wh: Warehouse, year: int) -> DataFrame:
     """Customers whose all-time store spend exceeds 95% of the largest spend of any customer in
-    ``year``..``year + 3``; both spends come from one aggregation per customer."""
+    ``year``..``year + 3``. Both spends come from one aggregation per customer key, which runs before the
+    (much smaller) check that the customer exists."""
     customers = wh["customer_dim"].select("c_customer_sk")
     dates = wh["date_dim"].filter(F.col("d_year").between(year, year + 3)).select(F.col("d_date_sk").alias("in_window"))
     value = F.col("ss_quantity") * F.col("ss_sales_price")
     spend = (
         wh["store_sales"].select("ss_sold_date_sk", "ss_customer_sk", "ss_quantity", "ss_sales_price")
-        .join(customers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
         .join(F.broadcast(dates), F.col("ss_sold_date_sk") == F.col("in_window"), "left")
-        .groupBy("c_customer_sk")
+        .groupBy("ss_customer_sk")
         .agg(
             F.sum(value).alias("ssales"),
             F.sum(F.when(F.col("in_window").isNotNull(), value)).alias("csales"),
             F.count(F.when(F.col("in_window").isNotNull(), 1)).alias("window_lines"),
         )
+        .join(customers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
     )
     window_max = spend.filter(F.col("window_lines") > 0).agg(F.max("csales").alias("cmax"))
     judged = spend.crossJoin(F.broadcast(window_max))
