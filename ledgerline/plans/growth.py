@@ -35,6 +35,32 @@ CUSTOMER_ATTRIBUTES = [
 ]
 
 
+def _partials(aggregate: str, value: Column) -> dict[str, Column]:
+    """Per-key partial aggregates from which ``aggregate`` over a union of keys can be finished exactly."""
+    present = value.isNotNull()
+    if aggregate in ("sum", "min", "max"):
+        return {"p": AGGREGATES[aggregate](value)}
+    if aggregate == "avg":
+        return {"s": F.sum(value), "n": F.count(value)}
+    if aggregate == "stddev_samp":
+        return {"s": F.sum(value), "q": F.sum(F.when(present, value * value)), "n": F.count(value)}
+    raise ValueError(f"unknown aggregate {aggregate!r}")
+
+
+def _finish(aggregate: str, hit: Column) -> Column:
+    """Combine the partials of the rows selected by ``hit``."""
+    if aggregate in ("sum", "min", "max"):
+        return AGGREGATES[aggregate](F.when(hit, F.col("p")))
+    n = F.sum(F.when(hit, F.col("n")))
+    s = F.sum(F.when(hit, F.col("s")))
+    if aggregate == "avg":
+        return F.when(n > 0, s / n)
+    q = F.sum(F.when(hit, F.col("q")))
+    # Exact decimal moments; the sample variance is (n * q - s^2) / (n * (n - 1)).
+    variance = (n * q - s * s) / (n * (n - 1))
+    return F.when(n > 1, F.sqrt(F.greatest(variance.cast("double"), F.lit(0.0))))
+
+
 def yearly_customer_totals(
     wh: Warehouse, values: dict, year: int, attributes: list[str], aggregate: str = "sum"
 ) -> DataFrame:
@@ -43,8 +69,11 @@ def yearly_customer_totals(
     the lines behind it.
 
     ``values`` maps a :class:`~ledgerline.channels.Channel` to its line value
-    column. The channels and both years are united and aggregated in one
-    shuffle, with partial aggregation before it.
+    column. The lines of all channels and both years are first reduced to
+    exact partial aggregates per (customer key, channel, year) - partial
+    aggregation collapses a customer's many lines, such as the house
+    account's, before any shuffle - and only those few rows are joined to the
+    customers and finished per business id and attributes.
     """
     frames = []
     for channel, value in values.items():
@@ -60,16 +89,21 @@ def yearly_customer_totals(
     for frame in frames[1:]:
         lines = lines.unionByName(frame)
     dates = wh["date_dim"].filter(F.col("d_year").isin(year, year + 1)).select("d_date_sk", "d_year")
+    partials = _partials(aggregate, F.col("value"))
+    per_key = (
+        lines.join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
+        .groupBy("customer_sk", "channel", "d_year")
+        .agg(*[c.alias(n) for n, c in partials.items()], F.count(F.lit(1)).alias("lines"))
+    )
     customers = wh["customer_dim"].select("c_customer_sk", "c_customer_id", *attributes)
     aggs = []
     for channel in values:
         for n, yr in ((1, year), (2, year + 1)):
             hit = (F.col("channel") == channel.name) & (F.col("d_year") == yr)
-            aggs.append(AGGREGATES[aggregate](F.when(hit, F.col("value"))).alias(f"{channel.name}{n}_total"))
-            aggs.append(F.count(F.when(hit, 1)).alias(f"{channel.name}{n}_lines"))
+            aggs.append(_finish(aggregate, hit).alias(f"{channel.name}{n}_total"))
+            aggs.append(F.coalesce(F.sum(F.when(hit, F.col("lines"))), F.lit(0)).alias(f"{channel.name}{n}_lines"))
     return (
-        lines.join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
-        .join(customers, F.col("customer_sk") == F.col("c_customer_sk"))
+        per_key.join(customers, F.col("customer_sk") == F.col("c_customer_sk"))
         .groupBy("c_customer_id", *attributes)
         .agg(*aggs)
     )
