@@ -303,14 +303,22 @@ def follow_on_segments(
     )
     addresses = wh["customer_address"].select("ca_address_sk", "ca_county", "ca_state")
     stores = wh["store"].select("s_county", "s_state")
-    revenue = (
+    # Each buyer's spend is summed once, then counted once per store of the home county: the same total
+    # as matching every line with every such store, without multiplying the lines.
+    spend = (
         wh["store_sales"].select("ss_sold_date_sk", "ss_customer_sk", "ss_ext_sales_price")
         .join(following, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-        .join(buyers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
+        .join(buyers.select(F.col("c_customer_sk").alias("buyer")), F.col("ss_customer_sk") == F.col("buyer"), "left_semi")
+        .groupBy("ss_customer_sk")
+        .agg(F.sum("ss_ext_sales_price").alias("spend"))
+    )
+    county_stores = stores.groupBy("s_county", "s_state").agg(F.count(F.lit(1)).alias("n_stores"))
+    revenue = (
+        spend.join(buyers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
         .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
-        .join(stores, (F.col("ca_county") == F.col("s_county")) & (F.col("ca_state") == F.col("s_state")))
+        .join(county_stores, (F.col("ca_county") == F.col("s_county")) & (F.col("ca_state") == F.col("s_state")))
         .groupBy("c_customer_sk")
-        .agg(F.sum("ss_ext_sales_price").alias("revenue"))
+        .agg(F.sum(F.col("spend") * F.col("n_stores")).cast("decimal(17,2)").alias("revenue"))
     )
     segments = revenue.select((F.col("revenue") / 50).cast("int").alias("segment"))
     out = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("num_customers")).select(

@@ -79,17 +79,22 @@ def out_of_zip_brands(spark: SparkSession, source: str, manager: int = 49, year:
     customers = wh["customer_dim"].select("c_customer_sk", "c_current_addr_sk")
     addresses = wh["customer_address"].select("ca_address_sk", first_chars("ca_zip", 5).alias("ca_zip5"))
     stores = wh["store"].select("s_store_sk", first_chars("s_zip", 5).alias("s_zip5"))
-    lines = (
+    brand = ["i_brand", "i_brand_id", "i_manufact_id", "i_manufact"]
+    # Summed per (customer, store, brand) before the customer joins, so a customer's many lines (the
+    # house account's) reach them as one row.
+    partial = (
         sales.join(dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
         .join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
-        .join(stores, F.col("ss_store_sk") == F.col("s_store_sk"))
+        .groupBy("ss_customer_sk", "ss_store_sk", *brand)
+        .agg(F.sum("ss_ext_sales_price").alias("part"))
+    )
+    lines = (
+        partial.join(stores, F.col("ss_store_sk") == F.col("s_store_sk"))
         .join(customers, F.col("ss_customer_sk") == F.col("c_customer_sk"))
         .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
         .filter(F.col("ca_zip5") != F.col("s_zip5"))
     )
-    out = lines.groupBy("i_brand", "i_brand_id", "i_manufact_id", "i_manufact").agg(
-        F.sum("ss_ext_sales_price").alias("ext_price")
-    )
+    out = lines.groupBy(*brand).agg(F.sum("part").cast("decimal(17,2)").alias("ext_price"))
     out = out.select(
         F.col("i_brand_id").alias("brand_id"), F.col("i_brand").alias("brand"), "i_manufact_id", "i_manufact", "ext_price"
     )
@@ -114,17 +119,22 @@ def catalog_sales_by_zip(
     sales = wh["catalog_sales"].select("cs_sold_date_sk", "cs_bill_customer_sk", "cs_sales_price")
     customers = wh["customer_dim"].select("c_customer_sk", "c_current_addr_sk")
     addresses = wh["customer_address"].select("ca_address_sk", "ca_zip", "ca_state")
-    lines = (
+    # Summed per (customer, high price) before the customer joins.
+    partial = (
         sales.join(dates, F.col("cs_sold_date_sk") == F.col("d_date_sk"))
-        .join(customers, F.col("cs_bill_customer_sk") == F.col("c_customer_sk"))
+        .groupBy("cs_bill_customer_sk", (F.col("cs_sales_price") > F.lit(price)).alias("high_price"))
+        .agg(F.sum("cs_sales_price").alias("part"))
+    )
+    lines = (
+        partial.join(customers, F.col("cs_bill_customer_sk") == F.col("c_customer_sk"))
         .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
         .filter(
             first_chars("ca_zip", 5).isin(list(zips))
             | F.col("ca_state").isin(list(states))
-            | (F.col("cs_sales_price") > F.lit(price))
+            | F.coalesce(F.col("high_price"), F.lit(False))
         )
     )
-    out = lines.groupBy("ca_zip").agg(F.sum("cs_sales_price").alias("sales_price"))
+    out = lines.groupBy("ca_zip").agg(F.sum("part").cast("decimal(17,2)").alias("sales_price"))
     return top(out, 100, "ca_zip")
 
 
@@ -150,13 +160,18 @@ def web_sales_by_area(
         wh["item"].filter(F.col("i_item_sk").isin(list(item_keys))).select("i_item_id").distinct()
         .withColumn("listed_item", F.lit(True))
     )
-    lines = (
+    # Summed per (customer, listed item) before the customer joins.
+    partial = (
         sales.join(dates, F.col("ws_sold_date_sk") == F.col("d_date_sk"))
-        .join(customers, F.col("ws_bill_customer_sk") == F.col("c_customer_sk"))
-        .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
         .join(items, F.col("ws_item_sk") == F.col("i_item_sk"))
         .join(F.broadcast(listed_ids), "i_item_id", "left")
-        .filter(first_chars("ca_zip", 5).isin(list(zips)) | F.col("listed_item").isNotNull())
+        .groupBy("ws_bill_customer_sk", F.col("listed_item").isNotNull().alias("listed"))
+        .agg(F.sum("ws_sales_price").alias("part"))
+    )
+    lines = (
+        partial.join(customers, F.col("ws_bill_customer_sk") == F.col("c_customer_sk"))
+        .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"))
+        .filter(first_chars("ca_zip", 5).isin(list(zips)) | F.col("listed"))
     )
-    out = lines.groupBy("ca_zip", area).agg(F.sum("ws_sales_price").alias("sales_price"))
+    out = lines.groupBy("ca_zip", area).agg(F.sum("part").cast("decimal(17,2)").alias("sales_price"))
     return top(out, 100, "ca_zip", area)
