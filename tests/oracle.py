@@ -32,7 +32,8 @@ def needs_full_warehouse(sql: str) -> bool:
     """Whether a statement reads a table beyond the twelve delivered ones."""
     import re
 
-    words = set(re.findall(r"[a-z_]+", sql.lower()))
+    without_literals = re.sub(r"'[^']*'", "''", sql.lower())
+    words = set(re.findall(r"[a-z_]+", without_literals))
     return any(t in words for t in TABLE_DDL if t not in CORE_TABLES)
 
 
