@@ -500,7 +500,10 @@ def _order_item(tag: str, seed: int, n_items: int) -> Column:
 
 def store_sales(spark: SparkSession, scale: float, partitions: int, dims: dict, seed: int = 0) -> DataFrame:
     n = max(1, int(ROWS_PER_SCALE["store_sales"] * scale))
-    base = _sales_keys(n, partitions, spark, 10)
+    # Tickets have 1 to 20 lines: each ticket owns 20 line slots and keeps a hashed number of them.
+    base = _sales_keys(2 * n, partitions, spark, 20).filter(
+        F.col("__position") <= _h("tsz", seed, F.col("__order")) % 20
+    )
     line, order = F.col("__line"), F.col("__order")
     values = _line_values("ss", seed, line)
     out = base.select(
