@@ -237,3 +237,24 @@ def test_growth_slices_of_one_business_id_combine_across_customer_rows(spark, sc
     rows = growth.web_growth_leaders(spark, root, year=1998).collect()
     # Second-year store groups: Ann (110, growth 1.1) and Cy (50, growth 0.5); web growth 3 beats both.
     assert sorted((r.customer_id, r.customer_first_name) for r in rows) == [("X", "Ann"), ("X", "Cy")]
+
+
+def test_catalog_sales_pair_with_every_returning_call_center(spark, scratch):
+    from ledgerline.plans.ledgers import outlet_profit
+
+    days = calendar("1999-08-23", "1999-09-30")
+    day = days[3]["d_date_sk"]
+    sales = [
+        {"cs_sold_date_sk": day, "cs_call_center_sk": cc, "cs_item_sk": 1, "cs_order_number": cc, "cs_ext_sales_price": money(100), "cs_net_profit": money(10)}
+        for cc in (1, 2)
+    ]
+    returns = [
+        {"cr_returned_date_sk": day, "cr_call_center_sk": cc, "cr_item_sk": 1, "cr_order_number": 9 + cc, "cr_return_amount": money(5), "cr_net_loss": money(1)}
+        for cc in (1, 2, 3)
+    ]
+    root = write_warehouse(spark, scratch, {"date_dim": days, "catalog_sales": sales, "catalog_returns": returns})
+    got = {(r.channel, r.id): (r.sales, r.returns, r.profit) for r in outlet_profit(spark, root).collect()}
+    # Each center's sales meet all three returning centers: sales tripled, all returns, profit 3*10 - 3*1.
+    assert got[("catalog channel", 1)] == (money(300), money(15), money(27))
+    assert got[("catalog channel", None)] == (money(600), money(30), money(54))
+    assert got[(None, None)] == (money(600), money(30), money(54))
