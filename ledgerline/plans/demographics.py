@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerline.channels import CATALOG, STORE, WEB, Channel
 from ledgerline.functions.columns import as_double
 from ledgerline.functions.ordering import top
-from ledgerline.operators.channel_union import union_channels
 from ledgerline.plans.growth import AGGREGATES
 from ledgerline.sources import Warehouse
 

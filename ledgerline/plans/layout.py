@@ -201,12 +201,3 @@ def recover_partitions(spark: SparkSession, tables: dict[str, str]) -> DataFrame
         out = out.unionByName(frame)
     return out
 
-
-__all__ = [
-    "export_tables",
-    "register_text_warehouse",
-    "load_partitioned_facts",
-    "load_dimensions",
-    "register_partitioned_tables",
-    "recover_partitions",
-]
