@@ -88,3 +88,16 @@ def test_raw_text_files_split_into_fields(spark, scratch):
         fh.write("1|Zoë|x\n  2|Ôtto|\t\n".encode("latin-1"))
     rows = parse_delimited_lines(raw_lines(spark, scratch)).select("fields", "n_fields").collect()
     assert sorted((r.fields, r.n_fields) for r in rows) == [(["1", "Zoë", "x"], 3), (["2", "Ôtto", ""], 3)]
+
+
+def test_partition_folders_written_outside_the_catalog_are_recovered(spark, scratch):
+    sales = [{"ss_item_sk": 1, "ss_ticket_number": n, "ss_sold_date_sk": d} for n, d in enumerate((2451000, 2451001, None))]
+    src = write_warehouse(spark, f"{scratch}/src", {"store_sales": sales})
+    fact = layout.partitioned_fact(Warehouse(spark, src)["store_sales"], "ss_sold_date_sk")
+    fact.write.partitionBy("ss_sold_date_sk").parquet(f"{scratch}/facts/store_sales")
+    names = layout.register_partitioned_tables(
+        spark, "t_recover", f"{scratch}/facts", tables=("store_sales",), database_location=f"{scratch}/db"
+    )
+    assert spark.table("t_recover.store_sales").count() == 0
+    rows = layout.recover_partitions(spark, names).collect()
+    assert sorted((r.date_sk is None, r.date_sk or 0, r.rows) for r in rows) == [(False, 2451000, 1), (False, 2451001, 1), (True, 0, 1)]
