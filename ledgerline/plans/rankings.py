@@ -48,7 +48,13 @@ def best_and_worst_items(spark: SparkSession, source: str, store: int = 201, nul
 
 def return_ratio_ranks(spark: SparkSession, source: str, year: int = 2002, month: int = 11) -> DataFrame:
     """Per channel, items among the ten lowest ranks of returned-to-sold quantity or amount, over profitable
-    lines with large returns."""
+    lines with large returns.
+
+    Lines are reduced to one row per item before ranking, so each channel's
+    ranking window sorts at most one row per item of the item dimension.
+    Both ranks are needed for every kept item, so the rank filter cannot be
+    pushed below the window.
+    """
     wh = Warehouse(spark, source)
     dates = wh["date_dim"].filter((F.col("d_year") == year) & (F.col("d_moy") == month)).select("d_date_sk")
     frames = []
