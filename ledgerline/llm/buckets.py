@@ -52,8 +52,10 @@ def compare_buckets(
             _, start, size = np.unique(frame["key"].to_numpy(), return_index=True, return_counts=True)
             full = np.repeat(size > most, size)
             found = compare(frame[~full & np.repeat(size > 1, size)]).assign(full_key=None)
-            keys = pd.DataFrame({"full_key": frame["key"].to_numpy()[start[size > most]]})
-            yield pd.concat([found, keys.reindex(columns=found.columns)]) if len(keys) else found
+            yield found
+            if full.any():
+                keys = pd.DataFrame({"full_key": frame["key"].to_numpy()[start[size > most]]})
+                yield keys.reindex(columns=found.columns)
 
     def second(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_keys(frames, 1 << 40):

@@ -63,6 +63,7 @@ def parse(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         labels = toss(labels, first)
     start = np.zeros(len(names), bool)
     start[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    start[first[1:] - 1] = False  # what follows a text's last symbol is another text
     start[first] = True
     second = first[first + 1 < len(names)] + 1
     start[np.setdiff1d(second, first, assume_unique=True)] = False  # no phrase of a text's first symbol alone
@@ -118,13 +119,13 @@ def in_order(rows: DataFrame, key: str) -> DataFrame:
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [at / parts for at in range(1, parts)]
     bounds = sorted(set(rows.select(key).approxQuantile(key, shares, 0.1 / parts) if shares else []))
-    splits = [float("-inf"), *bounds, float("inf")]
+    splits = [float("-inf"), *(bounds or [0.0]), float("inf")]
     number = rows.withColumn("_number", F.col(key).cast("double"))
     cut = Bucketizer(splits=splits, inputCol="_number", outputCol="_part").transform(number)
     cut = cut.withColumn("part", F.col("_part").cast("int")).drop("_number", "_part")
     firsts = sorted((row["first"], row["part"]) for row in cut.groupBy("part").agg(F.min(key).alias("first")).collect())
     before = {first: firsts[at - 1][1] for at, (first, _) in enumerate(firsts)}
-    pairs = [F.lit(x) for pair in before.items() for x in pair]
+    pairs = [x for first, part in before.items() for x in (F.lit(first).cast("long"), F.lit(part))]
     home = F.struct("part", F.lit(False).alias("after"))
     extra = F.struct(F.create_map(*pairs)[F.col(key)].alias("part"), F.lit(True).alias("after")) if pairs else home
     dealt = cut.withColumn("to", F.explode(F.filter(F.array(home, extra), lambda x: x["part"].isNotNull())))
