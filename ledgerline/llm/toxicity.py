@@ -100,10 +100,10 @@ def fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.
 
     weights, bias = np.zeros(len(names)), np.log(rate / (1 - rate))
     step_w, step_b = np.full(len(names), 1e-8), 1e-8
-    for _ in range(400):
+    for _ in range(1200):
         score = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, weights=weights[column], minlength=n), -30, 30)))
         error = score - toxic
-        slope = np.bincount(column, weights=error[row], minlength=len(names)) / n + 1e-5 * weights
+        slope = np.bincount(column, weights=error[row], minlength=len(names)) / n + 1e-6 * weights
         if changes:
             drift = np.bincount(pair, weights=signs * weights[moved], minlength=len(changes))
             slope += charge * np.bincount(moved, weights=signs * drift[pair], minlength=len(names)) / len(changes)
