@@ -41,6 +41,18 @@ def with_group_mean(df: DataFrame, keys: list[str], value: str, name: str, null_
     return with_group_aggregates(df, keys, {name: F.avg(value)}, null_safe)
 
 
+def against_group_mean(df: DataFrame, keys: list[str], value: str, tenths: int, above: bool = True) -> DataFrame:
+    """Keep rows whose ``value`` is above ``tenths`` tenths of its mean over the row's group, or else at most that.
+
+    Both sides are multiplied out to exact decimals, so a value exactly at the threshold is judged right.
+    Rows with a NULL key are dropped.
+    """
+    sizes = {"__n": F.count(value), "__total": F.sum(value)}
+    judged = with_group_aggregates(df, keys, sizes, null_safe=False)
+    own, threshold = F.col(value) * F.col("__n") * 10, F.col("__total") * tenths
+    return judged.filter(own > threshold if above else own <= threshold).drop("__n", "__total")
+
+
 def with_group_total(df: DataFrame, keys: list[str], value: str, name: str, null_safe: bool = True) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the row's group."""
     return with_group_aggregates(df, keys, {name: F.sum(value)}, null_safe)

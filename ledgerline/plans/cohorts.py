@@ -247,7 +247,7 @@ def _best_customers(wh: Warehouse, year: int) -> DataFrame:
     )
     window_max = spend.filter(F.col("window_lines") > 0).agg(F.max("csales").alias("cmax"))
     judged = spend.crossJoin(F.broadcast(window_max))
-    return judged.filter(F.col("ssales") > F.lit(0.95) * F.col("cmax")).select("c_customer_sk")
+    return judged.filter(F.col("ssales") * 100 > F.col("cmax") * F.lit(95)).select("c_customer_sk")
 
 
 def _best_customer_month_lines(wh: Warehouse, year: int, month: int) -> DataFrame:

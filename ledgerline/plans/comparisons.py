@@ -70,7 +70,7 @@ def balanced_items(spark: SparkSession, source: str, date: str = "2002-07-09") -
     ss, cs, ws = F.col("ss_item_rev"), F.col("cs_item_rev"), F.col("ws_item_rev")
     within = None
     for a, b in ((ss, cs), (ss, ws), (cs, ss), (cs, ws), (ws, ss), (ws, cs)):
-        part = a.between(F.lit(0.9) * b, F.lit(1.1) * b)
+        part = (a * 10).between(b * 9, b * 11)
         within = part if within is None else within & part
     mean = (as_double(ss) + as_double(cs) + as_double(ws)) / 3
     out = joined.filter(within).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import as_double
 from ledgerline.functions.ordering import top
-from ledgerline.operators.groups import with_group_mean
+from ledgerline.operators.groups import with_group_aggregates
 from ledgerline.sources import Warehouse
 
 # Item profiles of the manufacturer and manager outlier reports:
@@ -36,11 +36,15 @@ def _profile_filter(profiles) -> Column:
     return cond
 
 
-def _strays(sum_col: str, avg_col: str, strict_positive: bool) -> Column:
-    avg = F.col(avg_col)
-    deviation = F.abs(as_double(F.col(sum_col)) - as_double(avg)) / as_double(avg)
-    guard = avg > 0 if strict_positive else avg != 0
-    return guard & (F.when(guard, deviation) > 0.1)
+def _strays(sums: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """The sums with their group's mean as ``__mean``, and whether they stray over 10% from it.
+
+    A share of a negative or zero mean is never over 10%. The test multiplies both sides out to exact
+    decimals, so a sum exactly 10% from the mean does not stray.
+    """
+    sizes = {"__mean": F.avg("sum_sales"), "__n": F.count("sum_sales"), "__total": F.sum("sum_sales")}
+    gap = F.abs(F.col("sum_sales") * F.col("__n") - F.col("__total"))
+    return with_group_aggregates(sums, keys, sizes), (F.col("__total") > 0) & (gap * 10 > F.col("__total"))
 
 
 def _profile_period_outliers(
@@ -57,8 +61,8 @@ def _profile_period_outliers(
         .join(stores, F.col("ss_store_sk") == F.col("s_store_sk"))
     )
     sums = lines.groupBy(group, period).agg(F.sum("ss_sales_price").alias("sum_sales"))
-    sums = with_group_mean(sums, [group], "sum_sales", "__mean")
-    return sums.filter(_strays("sum_sales", "__mean", strict_positive=True)).select(
+    sums, strays = _strays(sums, [group])
+    return sums.filter(strays).select(
         group, "sum_sales", as_double("__mean").alias(avg_name)
     )
 
@@ -95,8 +99,8 @@ def class_outliers(spark: SparkSession, source: str, year: int = 1999, profiles=
     )
     keys = ["i_category", "i_class", "i_brand", "s_store_name", "s_company_name", "d_moy"]
     sums = lines.groupBy(*keys).agg(F.sum("ss_sales_price").alias("sum_sales"))
-    sums = with_group_mean(sums, ["i_category", "i_brand", "s_store_name", "s_company_name"], "sum_sales", "__mean")
-    out = sums.filter(_strays("sum_sales", "__mean", strict_positive=False)).select(
+    sums, strays = _strays(sums, ["i_category", "i_brand", "s_store_name", "s_company_name"])
+    out = sums.filter(strays).select(
         *keys, "sum_sales", as_double("__mean").alias("avg_monthly_sales")
     )
     gap = (as_double("sum_sales") - F.col("avg_monthly_sales")).asc_nulls_last()
@@ -114,7 +118,7 @@ def monthly_outliers_with_neighbours(lines: DataFrame, keys: list[str], value: s
     """
     lines = lines.dropna(subset=keys)
     monthly = lines.groupBy(*keys, "d_year", "d_moy").agg(F.sum(value).alias("sum_sales"))
-    monthly = with_group_mean(monthly, [*keys, "d_year"], "sum_sales", "__mean")
+    monthly, strays = _strays(monthly, [*keys, "d_year"])
     order = Window.partitionBy(*keys).orderBy("d_year", "d_moy")
     monthly = monthly.withColumn("psum", F.lag("sum_sales").over(order)).withColumn(
         "nsum", F.lead("sum_sales").over(order)
@@ -123,7 +127,7 @@ def monthly_outliers_with_neighbours(lines: DataFrame, keys: list[str], value: s
         (F.col("d_year") == year)
         & F.col("__has_prev").isNotNull()
         & F.col("__has_next").isNotNull()
-        & _strays("sum_sales", "__mean", strict_positive=True)
+        & strays
     ).withColumn("avg_monthly_sales", as_double("__mean"))
 
 
@@ -153,17 +157,15 @@ def store_monthly_outliers(spark: SparkSession, source: str, year: int = 2000) -
 
 
 def catalog_monthly_outliers(spark: SparkSession, source: str, year: int = 2001) -> DataFrame:
-    """Catalog months over 10% from the yearly monthly mean per category, brand and call center, with neighbours.
-
-    The call center is identified by its key, as the call-center table is not part of every data set.
-    """
+    """Catalog months over 10% from the yearly monthly mean per category, brand and call center, with neighbours."""
     wh = Warehouse(spark, source)
     lines = (
         wh["catalog_sales"].select("cs_sold_date_sk", "cs_item_sk", "cs_call_center_sk", "cs_sales_price")
         .join(_months_around(wh, year), F.col("cs_sold_date_sk") == F.col("d_date_sk"))
         .join(wh["item"].select("i_item_sk", "i_category", "i_brand"), F.col("cs_item_sk") == F.col("i_item_sk"))
+        .join(wh["call_center"].select("cc_call_center_sk", "cc_name"), F.col("cs_call_center_sk") == F.col("cc_call_center_sk"))
     )
-    keys = ["i_category", "i_brand", "cs_call_center_sk"]
+    keys = ["i_category", "i_brand", "cc_name"]
     out = monthly_outliers_with_neighbours(lines, keys, "cs_sales_price", year)
     out = out.select(*keys, "d_year", "d_moy", "avg_monthly_sales", "sum_sales", "psum", "nsum")
     gap = (as_double("sum_sales") - F.col("avg_monthly_sales")).asc_nulls_last()
