@@ -15,7 +15,7 @@ from ledgerline.session import work_root
 from ledgerline.schema import CLUSTER_KEYS, CORE_TABLES, PARTITION_KEYS, schema_of
 from ledgerline.sources import Warehouse
 from ledgerline.sources.text import register_text_tables
-from ledgerline.sources.writers import write_catalog_table, write_table
+from ledgerline.sources.writers import replace_table, write_catalog_table, write_table
 
 EXPORT_SCHEMA = StructType(
     [
@@ -38,7 +38,7 @@ def export_tables(
     database: str | None = None,
 ) -> DataFrame:
     """Overwrite each table to ``<root>/<table>`` as text, Parquet or ORC, or to catalog table
-    ``<database>.<table>`` (``fmt="catalog"``); empty tables are skipped.
+    ``<database>.<table>`` (``fmt="catalog"``, by default in ``retail_export``); empty tables are skipped.
 
     Returns one row per written table with its source row count. Without
     ``root`` the tables go to ``<work root>/export_<fmt>`` (see
@@ -49,6 +49,7 @@ def export_tables(
         root = f"{work_root(spark).rstrip('/')}/export_{fmt}"
     written = []
     if fmt == "catalog":
+        database = database or "retail_export"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     for table in tables:
         df = wh[table]
@@ -106,8 +107,7 @@ def load_partitioned_facts(
     for table in tables:
         key = PARTITION_KEYS[table]
         name = f"{database}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        partitioned_fact(wh[table], key).write.mode("overwrite").format(fmt).partitionBy(key).saveAsTable(name)
+        replace_table(spark, partitioned_fact(wh[table], key).write.format(fmt).partitionBy(key), name)
         results.append(
             spark.table(name).groupBy(F.col(key).cast("bigint").alias("date_sk")).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table).alias("table_name"), "date_sk", "rows")
@@ -146,9 +146,7 @@ def load_dimensions(
     for table in tables:
         df = wh[table]
         key = CLUSTER_KEYS.get(table)
-        name = f"{database}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        (clustered(df, key) if key else df).write.mode("overwrite").format(fmt).saveAsTable(name)
+        replace_table(spark, (clustered(df, key) if key else df).write.format(fmt), f"{database}.{table}")
         summary.append((table, df.count(), key))
     schema = "table_name string, rows bigint, cluster_key string"
     return spark.createDataFrame(summary, schema)

@@ -6,7 +6,7 @@ that is stopped part-way can simply be run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerline.sources.text import write_text_table
 
@@ -24,6 +24,14 @@ def write_table(df: DataFrame, path: str, fmt: str, delimiter: str = "|") -> Non
         raise ValueError(f"unknown file format {fmt!r}")
 
 
+def replace_table(spark: SparkSession, writer: DataFrameWriter, name: str) -> None:
+    """Create table ``database.table`` in its folder below the database's, also over files that a stopped run left there."""
+    database, table = name.split(".")
+    folder = spark.catalog.getDatabase(database).locationUri
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer.mode("overwrite").option("path", f"{folder}/{table}").saveAsTable(name)
+
+
 def write_catalog_table(
     spark: SparkSession, df: DataFrame, name: str, provider: str = "parquet", properties: dict | None = None
 ) -> None:
@@ -34,10 +42,10 @@ def write_catalog_table(
     the v2 writer, with ``properties`` as table properties.
     """
     if provider in BUILT_IN_PROVIDERS:
-        writer = df.write.mode("overwrite").format(provider)
+        writer = df.write.format(provider)
         for key, value in (properties or {}).items():
             writer = writer.option(key, value)
-        writer.saveAsTable(name)
+        replace_table(spark, writer, name)
         return
     writer = df.writeTo(name).using(provider)
     for key, value in (properties or {}).items():

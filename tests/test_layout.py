@@ -101,3 +101,15 @@ def test_partition_folders_written_outside_the_catalog_are_recovered(spark, scra
     assert spark.table("t_recover.store_sales").count() == 0
     rows = layout.recover_partitions(spark, names).collect()
     assert sorted((r.date_sk is None, r.date_sk or 0, r.rows) for r in rows) == [(False, 2451000, 1), (False, 2451001, 1), (True, 0, 1)]
+
+
+def test_loads_run_again_over_what_a_stopped_run_left(spark, sf001, scratch):
+    """The left-over file is made up for the test."""
+    for number, (load, table) in enumerate(((layout.load_dimensions, "store"), (layout.load_partitioned_facts, "web_returns"))):
+        folder = f"{scratch}/db{number}"
+        os.makedirs(f"{folder}/{table}")
+        with open(f"{folder}/{table}/part-left-over.parquet", "w") as file:
+            file.write("cut off")
+        for _ in range(2):
+            load(spark, sf001, database=f"rerun_{number}", location=folder, tables=(table,))
+            assert spark.table(f"rerun_{number}.{table}").count() == Warehouse(spark, sf001)[table].count()
