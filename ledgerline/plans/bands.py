@@ -131,30 +131,40 @@ def return_delay(spark: SparkSession, source: str, year: int = 2001, month: int
 
 
 def shipping_delay(spark: SparkSession, source: str, channel: Channel, month_seq: int, outlet: str) -> DataFrame:
-    """Lines shipped in twelve months counted in five bands of days to ship, by warehouse, ship mode and
-    outlet (keys, as those dimensions are not part of every data set)."""
+    """Lines shipped in twelve months counted in five bands of days to ship, by the first 20 letters of the
+    warehouse's name, type of ship mode and name of the outlet (web site or call center)."""
     wh = Warehouse(spark, source)
     ship_dates = wh["date_dim"].filter(F.col("d_month_seq").between(month_seq, month_seq + 11)).select("d_date_sk")
     lines = wh[channel.sales_table].join(ship_dates, channel.sc("ship_date_sk") == F.col("d_date_sk"))
-    keys = [channel.s("warehouse_sk"), channel.s("ship_mode_sk"), channel.s(outlet)]
+    # Lines are counted per outlet keys and days to ship first, so the names join a small table.
+    own = [channel.s("warehouse_sk"), channel.s("ship_mode_sk"), channel.s(f"{outlet}_sk")]
     delay = channel.sc("ship_date_sk") - channel.sc("sold_date_sk")
-    out = lines.groupBy(*keys).agg(*_delay_counts(delay))
-    return top(out, 100, *keys)
+    counted = lines.groupBy(*own).agg(*_delay_counts(delay))
+    bands = [name for name in counted.columns if name not in own]
+    prefix = {"web_site": "web", "call_center": "cc"}[outlet]
+    named = (
+        counted.join(wh["warehouse"], F.col(own[0]) == F.col("w_warehouse_sk"))
+        .join(wh["ship_mode"], F.col(own[1]) == F.col("sm_ship_mode_sk"))
+        .join(wh[outlet], F.col(own[2]) == F.col("web_site_sk" if outlet == "web_site" else "cc_call_center_sk"))
+        .groupBy(F.substring("w_warehouse_name", 1, 20).alias("warehouse_name"), "sm_type", f"{prefix}_name")
+        .agg(*[F.sum(name).alias(name) for name in bands])
+    )
+    return top(named, 100, "warehouse_name", "sm_type", f"{prefix}_name")
 
 
 def web_shipping_delay(spark: SparkSession, source: str, month_seq: int = 1209) -> DataFrame:
     """Web lines counted in five bands of days to ship, by warehouse, ship mode and web site."""
-    return shipping_delay(spark, source, WEB, month_seq, "web_site_sk")
+    return shipping_delay(spark, source, WEB, month_seq, "web_site")
 
 
 def catalog_shipping_delay(spark: SparkSession, source: str, month_seq: int = 1181) -> DataFrame:
     """Catalog lines counted in five bands of days to ship, by warehouse, ship mode and call center."""
-    return shipping_delay(spark, source, CATALOG, month_seq, "call_center_sk")
+    return shipping_delay(spark, source, CATALOG, month_seq, "call_center")
 
 
 def net_sales_shift(spark: SparkSession, source: str, date: str = "1999-02-26", low: float = 0.99, high: float = 1.49) -> DataFrame:
-    """Catalog sale price less refunded cash per warehouse and item id, 30 days before and after a date,
-    for items priced in a band (warehouses by key)."""
+    """Catalog sale price less refunded cash per warehouse state and item id, 30 days before and after a date,
+    for items priced in a band. Lines are cut to the days and items before they meet their returns."""
     wh = Warehouse(spark, source)
     pivot = datetime.date.fromisoformat(date)
     dates = wh["date_dim"].filter(
@@ -166,17 +176,18 @@ def net_sales_shift(spark: SparkSession, source: str, date: str = "1999-02-26",
     )
     lines = (
         wh["catalog_sales"]
-        .join(returns, (F.col("cs_order_number") == F.col("r_order")) & (F.col("cs_item_sk") == F.col("r_item")), "left")
         .join(dates, F.col("cs_sold_date_sk") == F.col("d_date_sk"))
         .join(items, F.col("cs_item_sk") == F.col("i_item_sk"))
+        .join(wh["warehouse"].select("w_warehouse_sk", "w_state"), F.col("cs_warehouse_sk") == F.col("w_warehouse_sk"))
+        .join(returns, (F.col("cs_order_number") == F.col("r_order")) & (F.col("cs_item_sk") == F.col("r_item")), "left")
     )
     net = F.col("cs_sales_price") - F.coalesce(F.col("cr_refunded_cash"), F.lit(Decimal("0.00")))
     before = F.col("d_date") < F.lit(pivot)
-    out = lines.groupBy("cs_warehouse_sk", "i_item_id").agg(
+    out = lines.groupBy("w_state", "i_item_id").agg(
         F.sum(F.when(before, net).otherwise(F.lit(Decimal("0.00")))).alias("sales_before"),
         F.sum(F.when(~before, net).otherwise(F.lit(Decimal("0.00")))).alias("sales_after"),
     )
-    return top(out, 100, "cs_warehouse_sk", "i_item_id")
+    return top(out, 100, "w_state", "i_item_id")
 
 
 # Row-count thresholds of the five quantity bands (1-20, 21-40, ..., 81-100).
@@ -191,8 +202,7 @@ def quantity_band_choice(
     else_measure: str = "ss_net_profit",
 ) -> DataFrame:
     """For five quantity bands of width 20: the mean of ``then_measure`` when the band has more lines than
-    its threshold, else the mean of ``else_measure``. One scan; one row (one per reason row with key 1
-    when the data set carries the reason table)."""
+    its threshold, else the mean of ``else_measure``. One scan; one row."""
     wh = Warehouse(spark, source)
     lines = wh["store_sales"].filter(F.col("ss_quantity").between(1, 100)).select(
         ((F.col("ss_quantity") - 1) / 20).cast("int").alias("band"), then_measure, else_measure
@@ -209,9 +219,6 @@ def quantity_band_choice(
             .cast("double").alias(f"bucket{k + 1}")
         )
     out = per_band.agg(*buckets)
-    if wh.has("reason"):
-        gate = wh["reason"].filter(F.col("r_reason_sk") == 1).select(F.lit(1).alias("__gate"))
-        out = out.crossJoin(gate).drop("__gate")
     return out
 
 

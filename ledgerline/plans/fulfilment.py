@@ -190,21 +190,17 @@ def catalog_split_orders(
     counties=("Daviess County", "Luce County", "Richland County", "Barrow County", "Ziebach County"),
 ) -> DataFrame:
     """Order count, shipping cost and profit for unreturned catalog orders sent from several warehouses,
-    shipped to one state within 60 days of a date, from call centers in listed counties (when the data
-    set carries call centers)."""
+    shipped to one state within 60 days of a date, from call centers in listed counties."""
     wh = Warehouse(spark, source)
     lines = split_order_lines(wh, CATALOG, start).join(
         _ship_state(wh, state), F.col("cs_ship_addr_sk") == F.col("ship_addr")
     )
-    if wh.has("call_center"):
-        centers = wh["call_center"].filter(F.col("cc_county").isin(list(counties))).select("cc_call_center_sk")
-        lines = lines.join(centers, F.col("cs_call_center_sk") == F.col("cc_call_center_sk"), "left_semi")
+    centers = wh["call_center"].filter(F.col("cc_county").isin(list(counties))).select("cc_call_center_sk")
+    lines = lines.join(centers, F.col("cs_call_center_sk") == F.col("cc_call_center_sk"), "left_semi")
     return _order_summary(_unreturned(lines, wh, CATALOG), CATALOG)
 
 
 def _company_sites(wh: Warehouse, lines: DataFrame, company: str) -> DataFrame:
-    if not wh.has("web_site"):
-        return lines
     sites = wh["web_site"].filter(F.col("web_company_name") == company).select("web_site_sk")
     return lines.join(sites, F.col("ws_web_site_sk") == F.col("web_site_sk"), "left_semi")
 
@@ -213,7 +209,7 @@ def web_split_orders(
     spark: SparkSession, source: str, start: str = "2002-02-01", state: str = "MO", company: str = "pri"
 ) -> DataFrame:
     """Order count, shipping cost and profit for unreturned web orders sent from several warehouses,
-    shipped to one state within 60 days of a date, on one company's sites (when the data set carries sites)."""
+    shipped to one state within 60 days of a date, on one company's sites."""
     wh = Warehouse(spark, source)
     lines = split_order_lines(wh, WEB, start).join(
         _ship_state(wh, state), F.col("ws_ship_addr_sk") == F.col("ship_addr")

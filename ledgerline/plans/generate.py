@@ -222,8 +222,9 @@ def income_band(spark: SparkSession) -> DataFrame:
     return _conform(out, "income_band")
 
 
-def reason(spark: SparkSession) -> DataFrame:
-    out = spark.range(0, len(REASONS), 1, 1).select(
+def reason(spark: SparkSession, n: int | None = None) -> DataFrame:
+    """``n`` return reasons, by default one for each description; further ones repeat the descriptions."""
+    out = spark.range(0, n or len(REASONS), 1, 1).select(
         (F.col("id") + 1).alias("r_reason_sk"),
         _business_id(F.col("id") + 1).alias("r_reason_id"),
         _pick(REASONS, F.col("id")).alias("r_reason_desc"),

@@ -117,8 +117,8 @@ def very_volatile_inventory_pairs(spark: SparkSession, source: str) -> DataFrame
 
 
 def inventory_shift(spark: SparkSession, source: str, date: str = "1999-05-31", low: float = 0.99, high: float = 1.49) -> DataFrame:
-    """Stock per warehouse and item id in the 30 days before and after a date, for items priced in a band;
-    keeps after/before ratios from 2/3 to 3/2. Warehouses are identified by key."""
+    """Stock per warehouse name and item id in the 30 days before and after a date, for items priced in a band;
+    keeps after/before ratios from 2/3 to 3/2."""
     wh = Warehouse(spark, source)
     pivot = datetime.date.fromisoformat(date)
     dates = wh["date_dim"].filter(
@@ -129,14 +129,15 @@ def inventory_shift(spark: SparkSession, source: str, date: str = "1999-05-31",
         wh["inventory"]
         .join(dates, F.col("inv_date_sk") == F.col("d_date_sk"))
         .join(items, F.col("inv_item_sk") == F.col("i_item_sk"))
+        .join(wh["warehouse"].select("w_warehouse_sk", "w_warehouse_name"), F.col("inv_warehouse_sk") == F.col("w_warehouse_sk"))
     )
     before = F.col("d_date") < F.lit(pivot)
-    grouped = lines.groupBy("inv_warehouse_sk", "i_item_id").agg(
+    grouped = lines.groupBy("w_warehouse_name", "i_item_id").agg(
         F.sum(F.when(before, F.col("inv_quantity_on_hand")).otherwise(0)).alias("inv_before"),
         F.sum(F.when(~before, F.col("inv_quantity_on_hand")).otherwise(0)).alias("inv_after"),
     )
     ratio = F.when(F.col("inv_before") > 0, as_double("inv_after") / as_double("inv_before"))
     out = grouped.filter(ratio.between(2.0 / 3.0, 3.0 / 2.0)).select(
-        F.col("inv_warehouse_sk").alias("w_warehouse_sk"), "i_item_id", "inv_before", "inv_after"
+        "w_warehouse_name", "i_item_id", "inv_before", "inv_after"
     )
-    return top(out, 100, "w_warehouse_sk", "i_item_id")
+    return top(out, 100, "w_warehouse_name", "i_item_id")
