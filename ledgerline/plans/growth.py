@@ -279,7 +279,8 @@ def weekday_growth(spark: SparkSession, source: str, year: int = 2000) -> DataFr
     (up to 49 times), as the week totals are matched through the calendar.
     """
     wh = Warehouse(spark, source)
-    days = wh["date_dim"].select("d_date_sk", "d_week_seq", "d_day_name")
+    weeks = wh["date_dim"].filter(F.col("d_year").isin(year, year + 1)).select("d_week_seq").distinct()
+    days = wh["date_dim"].select("d_date_sk", "d_week_seq", "d_day_name").join(weeks, "d_week_seq", "left_semi")
     frames = [
         wh[c.sales_table].select(c.sc("sold_date_sk").alias("sold_date_sk"), c.sc("ext_sales_price").alias("price"))
         for c in (WEB, CATALOG)

@@ -70,7 +70,8 @@ def channel_profit_ledger(spark: SparkSession, source: str, start: str = "1999-0
             origin = wh[c.sales_table].select(
                 c.sc("item_sk").alias("o_item"), c.sc("order_number").alias("o_order"), c.sc(sale_outlet).alias("outlet_key")
             )
-            returns = returns.join(
+            in_window = c.rc("returned_date_sk") == F.col("d_date_sk")
+            returns = returns.join(dates, in_window, "left_semi").join(
                 origin, (c.rc("item_sk") == F.col("o_item")) & (c.rc("order_number") == F.col("o_order")), "left"
             )
             outlet = F.col("outlet_key")
@@ -201,10 +202,10 @@ def promoted_outlet_profit(
         )
         lines = (
             wh[c.sales_table]
-            .join(returns, (c.sc("item_sk") == F.col("r_item")) & (c.sc("order_number") == F.col("r_order")), "left")
             .join(dates, c.sc("sold_date_sk") == F.col("d_date_sk"))
             .join(items, c.sc("item_sk") == F.col("i_item_sk"))
             .join(promos, c.sc("promo_sk") == F.col("p_promo_sk"))
+            .join(returns, (c.sc("item_sk") == F.col("r_item")) & (c.sc("order_number") == F.col("r_order")), "left")
             .select(
                 c.sc(outlet).alias("outlet_key"),
                 c.sc("ext_sales_price").alias("sales"),

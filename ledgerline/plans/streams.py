@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import (
     bands,
@@ -166,8 +167,10 @@ def run_query_stream(
             position += 1
             start = time.perf_counter()
             try:
-                rows = job(spark, source, **parameters.get(job.__name__, {})).count()
-                error = None
+                counted = Observation()
+                result = job(spark, source, **parameters.get(job.__name__, {})).observe(counted, F.count(F.lit(1)).alias("rows"))
+                result.write.format("noop").mode("overwrite").save()  # computes every column, unlike a count
+                rows, error = counted.get["rows"], None
             except Exception as exc:
                 rows, error = None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
             report.append((position, template, job.__name__, rows, round(time.perf_counter() - start, 3), error))
