@@ -114,11 +114,11 @@ def test_licences_are_found_and_inherited(spark):
     files = [
         ("LICENSE", apache), ("a/LICENSE.md", f"# Licence\n\n{mit}"), ("a/x.py", "code"), ("a/b/c/y.py", None), ("a/b/z.py", f"# {apache.upper()}\ncode"),
         ("top.py", ""), ("d/e.py", "the license of the version"), (None, mit), ("a/x.py", "code"),
-    ]
+    ]
     frame = spark.createDataFrame([(*row, "x") for row in files], "path string, text string, license string")
     found = {(row["path"], row["license"], row["inherited_from"]) for row in scan_licenses(frame).collect()}
     assert found == {
         ("LICENSE", "Apache-2.0", None), ("a/LICENSE.md", "MIT", None), ("a/x.py", "MIT", "a/LICENSE.md"), ("a/b/c/y.py", "MIT", "a/LICENSE.md"),
         ("a/b/z.py", "Apache-2.0", None), ("top.py", "Apache-2.0", "LICENSE"), ("d/e.py", "Apache-2.0", "LICENSE"), (None, None, None),
-    }
+    }
     assert scan_licenses(frame.limit(0)).count() == 0

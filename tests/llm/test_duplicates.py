@@ -72,7 +72,7 @@ def test_near_duplicate_documents(spark):
     text = " ".join(words)
     rows = [
         (5, text), (3, text.upper()), (9, text + " more"), (4, " ".join(reversed(words))), (7, None), (6, ""), (8, " \t"), (None, text), (4, "other text"),
-    ]
+    ]
     documents = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, fingerprint string")
     found = {(row["doc_id"], row["component_id"]) for row in near_duplicates(documents).collect()}
     assert found == {(5, 3), (3, 3), (9, 3), (4, 4), (7, 6), (6, 6), (8, 6), (None, 3)}

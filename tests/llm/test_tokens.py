@@ -19,7 +19,7 @@ ODD = [
     None, "", " ", "  ", "a  b", " a ", "a\n b", "\tx  y z", "ΑΣ Σ ΟΔΟΣ", "İstanbul ẞ ŉ ﬁ", "a\x1cb \x1f", "é É ́x",
     "don't I'LL we'Ve 12345", "a<|startoftext|> b <|endoftext|>c", "x▁y ▁ ▁▁z", "日本語 テキスト 🎉👩‍👩‍👧", "\x00a\x00",
     "<s> </s> <unk> <0x41>", "a" * 5000, "\r\n\r\n", "word " * 6000,
-]
+]
 
 
 def texts():
