@@ -14,7 +14,6 @@ Sub-packages:
   (channel unions, group shares, rollup ranks, period outliers).
 * :mod:`ledgerline.plans` - the jobs themselves: table preparation, audits,
   statistics, data generation and the business analyses.
-* :mod:`ledgerline.streaming` - notes on incremental operation.
 """
 
 __version__ = "0.1.0"
