@@ -1,8 +1,8 @@
-"""The channel ledger on a hand-built warehouse."""
+"""The channel ledger and store loyalty on hand-built warehouses."""
 
 from decimal import Decimal
 
-from ledgerline.plans import ledgers
+from ledgerline.plans import comparisons, ledgers
 from ledgerline.schema import CORE_TABLES
 from tests.builders import calendar, date_key, write_warehouse
 
@@ -39,3 +39,24 @@ def test_returns_count_by_their_own_date_and_take_the_site_of_their_sale(spark,
         ],
         key=str,
     )
+
+
+def test_loyalty_counts_unreturned_lines_of_one_year(spark, scratch):
+    day, later = date_key("1998-03-01"), date_key("1999-03-01")
+
+    def line(prefix, customer, order, number, date, quantity, cost, price):
+        values = {"sold_date_sk": date, "item_sk": 1, customer: 1, order: number, "quantity": quantity, "wholesale_cost": Decimal(cost), "sales_price": Decimal(price)}
+        return {f"{prefix}_{name}": value for name, value in values.items()}
+
+    rows = {
+        "date_dim": calendar("1998-01-01", "1999-12-31"),
+        "store_sales": [
+            line("ss", "customer_sk", "ticket_number", number, date, quantity, "1.00", "2.00")
+            for number, date, quantity in ((1, day, 10), (2, day, 7), (3, later, 5))
+        ],
+        "store_returns": [{"sr_item_sk": 1, "sr_ticket_number": 2}],
+        "web_sales": [line("ws", "bill_customer_sk", "order_number", number, day, quantity, "3.00", "4.00") for number, quantity in ((1, 4), (2, 9))],
+        "web_returns": [{"wr_item_sk": 1, "wr_order_number": 2}],
+    }
+    found = comparisons.store_loyalty(spark, write_warehouse(spark, scratch, rows), year=1998).collect()
+    assert [tuple(row) for row in found] == [(1, 2.5, 10, Decimal("1.00"), Decimal("2.00"), 4, Decimal("3.00"), Decimal("4.00"))]
