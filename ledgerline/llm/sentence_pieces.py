@@ -37,7 +37,7 @@ class PieceCodec:
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
             raise ValueError(f"{path} has pieces that cross white-space markers")
         self._marker_id = self._model.piece_to_id(MARKER)
-        self._words = WordTable(self._segment)
+        self._words = WordTable(self._segment, 12_000_000)
 
     def _segment(self, words: list[str]) -> list[tuple[str, str]]:
         """Each word's ids, in decimal and joined by commas, and the text that they decode to.
