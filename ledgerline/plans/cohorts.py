@@ -8,7 +8,7 @@ INTERSECT and EXCEPT would need a distinct and a join per channel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.channels import CATALOG, STORE, WEB
@@ -106,30 +106,35 @@ def preferred_zip_profit(
         .filter(F.col("cnt") > min_preferred)
         .select("zip5")
     )
-    qualifying = candidates.intersect(preferred).select(first_chars("zip5", 2).alias("zip2"))
+    qualifying = (
+        candidates.intersect(preferred).groupBy(first_chars("zip5", 2).alias("zip2")).agg(F.count(F.lit(1)).alias("zips"))
+    )
     dates = wh["date_dim"].filter((F.col("d_year") == year) & (F.col("d_qoy") == quarter)).select("d_date_sk")
     stores = wh["store"].select("s_store_sk", "s_store_name", first_chars("s_zip", 2).alias("s_zip2"))
-    lines = (
+    per_store = (
         wh["store_sales"].select("ss_sold_date_sk", "ss_store_sk", "ss_net_profit")
         .join(dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-        .join(stores, F.col("ss_store_sk") == F.col("s_store_sk"))
-        .join(qualifying, F.col("s_zip2") == F.col("zip2"))
+        .groupBy("ss_store_sk").agg(F.sum("ss_net_profit").alias("profit"))
+    )
+    counted = per_store.join(stores, F.col("ss_store_sk") == F.col("s_store_sk")).join(
+        qualifying, F.col("s_zip2") == F.col("zip2")
+    )
+    out = counted.groupBy("s_store_name").agg(
+        F.sum(F.col("profit") * F.col("zips")).cast(per_store.schema["profit"].dataType).alias("net_profit")
     )
-    out = lines.groupBy("s_store_name").agg(F.sum("ss_net_profit").alias("net_profit"))
     return top(out, 100, "s_store_name")
 
 
 TRIPLE = ["i_brand_id", "i_class_id", "i_category_id"]
 
 
-def cross_channel_items(wh: Warehouse, year: int) -> tuple[DataFrame, DataFrame]:
-    """Items whose (brand, class, category) sold in every channel in ``year``..``year + 2``, and the mean
-    quantity times list price over all lines of those years (one row).
+def cross_channel_items(wh: Warehouse, year: int) -> DataFrame:
+    """Items whose (brand, class, category) sold in every channel in ``year``..``year + 2``, each with
+    ``average_sales``, the mean quantity times list price over all lines of those years.
 
-    Both come from one aggregation of the three years' lines per triple:
-    presence flags per channel, plus the sum and count of line values from
-    which the overall mean is taken (lines of unknown items form the NULL
-    triple, which counts in the mean but never qualifies).
+    Both come from one aggregation of the three years' lines per triple: presence flags per channel, plus the
+    sum and count of line values. Lines of unknown items form the NULL triple, which counts in the mean but
+    never qualifies. The mean is taken over the triples in one task; there are no more of them than items.
     """
     dates = wh["date_dim"].filter(F.col("d_year").between(year, year + 2)).select("d_date_sk")
     lines = union_channels(wh, ["sold_date_sk", "item_sk", "quantity", "list_price"]).join(
@@ -142,30 +147,30 @@ def cross_channel_items(wh: Warehouse, year: int) -> tuple[DataFrame, DataFrame]
         F.sum(value).alias("value_sum"),
         F.count(value).alias("value_count"),
     )
-    triples = per_triple.filter(F.col("in_store") & F.col("in_catalog") & F.col("in_web")).select(*TRIPLE)
-    cross = items.join(triples, TRIPLE, "left_semi").select("i_item_sk", *TRIPLE)
     average_type = lines.select(F.avg(value).alias("a")).schema["a"].dataType
-    average = per_triple.agg(
-        (F.sum("value_sum") / F.sum("value_count")).cast(average_type).alias("average_sales")
+    overall = Window.partitionBy()
+    average = F.sum("value_sum").over(overall) / F.sum("value_count").over(overall)
+    triples = (
+        per_triple.withColumn("average_sales", average.cast(average_type))
+        .filter(F.col("in_store") & F.col("in_catalog") & F.col("in_web"))
+        .select(*TRIPLE, "average_sales")
     )
-    return cross, average
+    return items.join(triples, TRIPLE).select("i_item_sk", *TRIPLE, "average_sales")
 
 
 def cross_channel_rollup(spark: SparkSession, source: str, year: int = 2000) -> DataFrame:
     """November channel sales of brand, class and category triples sold in all three channels over three years,
     above the mean line value, with subtotals."""
     wh = Warehouse(spark, source)
-    cross, average = cross_channel_items(wh, year)
     dates = wh["date_dim"].filter((F.col("d_year") == year + 2) & (F.col("d_moy") == 11)).select("d_date_sk")
-    lines = (
+    groups = (
         union_channels(wh, ["sold_date_sk", "item_sk", "quantity", "list_price"])
         .join(dates, F.col("sold_date_sk") == F.col("d_date_sk"))
-        .join(cross, F.col("item_sk") == F.col("i_item_sk"))
-    )
-    groups = lines.groupBy("channel", *TRIPLE).agg(
-        F.sum(F.col("quantity") * F.col("list_price")).alias("sales"), F.count(F.lit(1)).alias("number_sales")
+        .join(cross_channel_items(wh, year), F.col("item_sk") == F.col("i_item_sk"))
+        .groupBy("channel", *TRIPLE, "average_sales")
+        .agg(F.sum(F.col("quantity") * F.col("list_price")).alias("sales"), F.count(F.lit(1)).alias("number_sales"))
+        .filter(F.col("sales") > F.col("average_sales"))
     )
-    groups = groups.crossJoin(F.broadcast(average)).filter(F.col("sales") > F.col("average_sales"))
     rolled = groups.rollup("channel", *TRIPLE).agg(
         F.sum("sales").cast("decimal(38,2)").alias("sum_sales"), F.sum("number_sales").alias("sum_number_sales")
     )
@@ -173,43 +178,37 @@ def cross_channel_rollup(spark: SparkSession, source: str, year: int = 2000) ->
 
 
 def cross_channel_week(spark: SparkSession, source: str, year: int = 2000, day: int = 7) -> DataFrame:
-    """Store sales of the cross-channel triples in one December week beside the same week a year earlier."""
+    """Store sales of the cross-channel triples in one December week beside the same week a year earlier.
+
+    Both weeks are summed in one pass over the store lines."""
     wh = Warehouse(spark, source)
-    cross, average = cross_channel_items(wh, year)
-
-    def week_sales(week_year: int, prefix: str) -> DataFrame:
-        week = wh["date_dim"].filter(
-            (F.col("d_year") == week_year) & (F.col("d_moy") == 12) & (F.col("d_dom") == day)
-        ).select("d_week_seq")
-        days = wh["date_dim"].select("d_date_sk", "d_week_seq").join(week, "d_week_seq", "left_semi")
-        groups = (
-            wh["store_sales"].select("ss_sold_date_sk", "ss_item_sk", "ss_quantity", "ss_list_price")
-            .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-            .join(cross, F.col("ss_item_sk") == F.col("i_item_sk"))
-            .groupBy(*TRIPLE)
-            .agg(
-                F.sum(F.col("ss_quantity") * F.col("ss_list_price")).alias("sales"),
-                F.count(F.lit(1)).alias("number_sales"),
-            )
-        )
-        groups = groups.crossJoin(F.broadcast(average)).filter(F.col("sales") > F.col("average_sales"))
-        return groups.select(
-            F.lit("store").alias(f"{prefix}_channel"),
-            F.col("i_brand_id").alias(f"{prefix}_brand"),
-            F.col("i_class_id").alias(f"{prefix}_class"),
-            F.col("i_category_id").alias(f"{prefix}_category"),
-            F.col("sales").alias(f"{prefix}_sales"),
-            F.col("number_sales").alias(f"{prefix}_number_sales"),
+    weeks = wh["date_dim"].filter(
+        F.col("d_year").isin(year, year + 1) & (F.col("d_moy") == 12) & (F.col("d_dom") == day)
+    ).select("d_week_seq", F.when(F.col("d_year") == year, "ly").otherwise("ty").alias("week"))
+    days = wh["date_dim"].select("d_date_sk", "d_week_seq").join(weeks, "d_week_seq")
+    value = F.col("ss_quantity") * F.col("ss_list_price")
+    totals = (
+        wh["store_sales"].select("ss_sold_date_sk", "ss_item_sk", "ss_quantity", "ss_list_price")
+        .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+        .join(cross_channel_items(wh, year), F.col("ss_item_sk") == F.col("i_item_sk"))
+        .groupBy(*TRIPLE, "average_sales")
+        .agg(
+            *[F.sum(F.when(F.col("week") == week, value)).alias(f"{week}_sales") for week in ("ty", "ly")],
+            *[F.count(F.when(F.col("week") == week, 1)).alias(f"{week}_number_sales") for week in ("ty", "ly")],
         )
-
-    this_year, last_year = week_sales(year + 1, "ty"), week_sales(year, "ly")
-    paired = this_year.join(
-        last_year,
-        (F.col("ty_brand") == F.col("ly_brand"))
-        & (F.col("ty_class") == F.col("ly_class"))
-        & (F.col("ty_category") == F.col("ly_category")),
+        .filter((F.col("ty_sales") > F.col("average_sales")) & (F.col("ly_sales") > F.col("average_sales")))
     )
-    return top(paired, 100, "ty_channel", "ty_brand", "ty_class", "ty_category")
+    columns = []
+    for week in ("ty", "ly"):
+        columns += [
+            F.lit("store").alias(f"{week}_channel"),
+            F.col("i_brand_id").alias(f"{week}_brand"),
+            F.col("i_class_id").alias(f"{week}_class"),
+            F.col("i_category_id").alias(f"{week}_category"),
+            f"{week}_sales",
+            f"{week}_number_sales",
+        ]
+    return top(totals.select(*columns), 100, "ty_channel", "ty_brand", "ty_class", "ty_category")
 
 
 def _frequent_items(wh: Warehouse, year: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,52 @@ def _next_quarters(quarter: str, n: int) -> list[str]:
     return names
 
 
-def repurchase_chain(wh: Warehouse, sale_dates: DataFrame, return_dates: DataFrame, rebuy_dates: DataFrame) -> DataFrame:
+def _moments(measure: str, lines: Column) -> dict[str, Column]:
+    """What a row that stands for ``lines`` equal ones adds to the aggregates of its ``measure``."""
+    value = F.col(measure)
+    return {
+        f"{measure}_count": F.when(value.isNotNull(), lines).otherwise(0),
+        f"{measure}_sum": value * lines,
+        f"{measure}_squares": value * F.lit(Decimal(1)) * value * lines,
+        f"{measure}_min": value,
+        f"{measure}_max": value,
+    }
+
+
+def _combined(aggregate: str, measure: str) -> Column:
+    """``aggregate`` of a measure over rows that carry its moments."""
+    if aggregate in ("sum", "min", "max"):
+        return AGGREGATES[aggregate](f"{measure}_{aggregate}")
+    n, total = F.sum(f"{measure}_count"), F.sum(f"{measure}_sum")
+    if aggregate == "avg":
+        return F.when(n > 0, total / n)
+    exact = total * F.lit(Decimal(1))
+    spread = (n * F.sum(f"{measure}_squares") - exact * exact).cast("double")
+    return F.when(n > 1, F.sqrt(spread / (n.cast("double") * (n - 1))))
+
+
+def repurchase_chain(
+    wh: Warehouse, sale_dates: DataFrame, return_dates: DataFrame, rebuy_dates: DataFrame, sold: str, returned: str, rebought: str
+) -> DataFrame:
     """Store sale, its return (same customer, item and ticket), and catalog purchases of the item by the
-    returning customer, each dated in its own window; every matching triple is kept."""
+    returning customer, each dated in its own window. Every matching triple counts.
+
+    A customer's catalog lines of an item are summed up before they meet the returns, so a customer with many
+    of both gives one row per return. The rows carry moments of the measures ``sold``, ``returned`` and ``rebought``.
+    """
     sales = wh["store_sales"].join(sale_dates, F.col("ss_sold_date_sk") == F.col("sale_date_sk"))
     returns = wh["store_returns"].join(return_dates, F.col("sr_returned_date_sk") == F.col("return_date_sk"))
-    rebuys = wh["catalog_sales"].join(rebuy_dates, F.col("cs_sold_date_sk") == F.col("rebuy_date_sk"))
-    return (
+    combine = {"min": F.min, "max": F.max}
+    rebuys = (
+        wh["catalog_sales"].join(rebuy_dates, F.col("cs_sold_date_sk") == F.col("rebuy_date_sk"))
+        .select("cs_bill_customer_sk", "cs_item_sk", *[c.alias(name) for name, c in _moments(rebought, F.lit(1)).items()])
+        .groupBy("cs_bill_customer_sk", "cs_item_sk")
+        .agg(
+            F.count(F.lit(1)).alias("rebuys"),
+            *[combine.get(name.rsplit("_", 1)[1], F.sum)(name).alias(name) for name in _moments(rebought, F.lit(1))],
+        )
+    )
+    chain = (
         sales.join(
             returns,
             (F.col("ss_customer_sk") == F.col("sr_customer_sk"))
@@ -40,6 +80,7 @@ def repurchase_chain(wh: Warehouse, sale_dates: DataFrame, return_dates: DataFra
         .join(wh["store"], F.col("s_store_sk") == F.col("ss_store_sk"))
         .join(wh["item"], F.col("i_item_sk") == F.col("ss_item_sk"))
     )
+    return chain.withColumns(_moments(sold, F.col("rebuys")) | _moments(returned, F.col("rebuys")))
 
 
 def _dates(wh: Warehouse, condition: Column, name: str) -> DataFrame:
@@ -56,6 +97,9 @@ def repurchase_statistics(spark: SparkSession, source: str, quarter: str = "2000
         _dates(wh, F.col("d_quarter_name") == quarter, "sale_date_sk"),
         _dates(wh, F.col("d_quarter_name").isin(window), "return_date_sk"),
         _dates(wh, F.col("d_quarter_name").isin(window), "rebuy_date_sk"),
+        "ss_quantity",
+        "sr_return_quantity",
+        "cs_quantity",
     )
     aggs = []
     for name, column in (
@@ -64,9 +108,9 @@ def repurchase_statistics(spark: SparkSession, source: str, quarter: str = "2000
         ("catalog_sales_quantity", "cs_quantity"),
     ):
         aggs += [
-            F.count(column).alias(f"{name}count"),
-            F.avg(column).alias(f"{name}ave"),
-            F.stddev_samp(column).alias(f"{name}stdev"),
+            F.sum(f"{column}_count").alias(f"{name}count"),
+            _combined("avg", column).alias(f"{name}ave"),
+            _combined("stddev_samp", column).alias(f"{name}stdev"),
         ]
     grouped = chain.groupBy("i_item_id", "i_item_desc", "s_state").agg(*aggs)
     cols = ["i_item_id", "i_item_desc", "s_state"]
@@ -81,9 +125,8 @@ def repurchase_statistics(spark: SparkSession, source: str, quarter: str = "2000
 
 
 def _per_item_store(chain: DataFrame, aggregate: str, measures: dict[str, str]) -> DataFrame:
-    fn = AGGREGATES[aggregate]
     keys = ["i_item_id", "i_item_desc", "s_store_id", "s_store_name"]
-    out = chain.groupBy(*keys).agg(*[fn(col).alias(name) for name, col in measures.items()])
+    out = chain.groupBy(*keys).agg(*[_combined(aggregate, col).alias(name) for name, col in measures.items()])
     return top(out, 100, *keys)
 
 
@@ -96,6 +139,9 @@ def repurchase_profit(spark: SparkSession, source: str, year: int = 1998, aggreg
         _dates(wh, (F.col("d_year") == year) & (F.col("d_moy") == 4), "sale_date_sk"),
         _dates(wh, (F.col("d_year") == year) & F.col("d_moy").between(4, 10), "return_date_sk"),
         _dates(wh, (F.col("d_year") == year) & F.col("d_moy").between(4, 10), "rebuy_date_sk"),
+        "ss_net_profit",
+        "sr_net_loss",
+        "cs_net_profit",
     )
     return _per_item_store(
         chain,
@@ -113,6 +159,9 @@ def repurchase_quantities(spark: SparkSession, source: str, year: int = 2000, ag
         _dates(wh, (F.col("d_year") == year) & (F.col("d_moy") == 4), "sale_date_sk"),
         _dates(wh, (F.col("d_year") == year) & F.col("d_moy").between(4, 7), "return_date_sk"),
         _dates(wh, F.col("d_year").isin(year, year + 1, year + 2), "rebuy_date_sk"),
+        "ss_quantity",
+        "sr_return_quantity",
+        "cs_quantity",
     )
     return _per_item_store(
         chain,
