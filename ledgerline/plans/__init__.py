@@ -4,18 +4,4 @@ Every job is a function ``(spark, source, **parameters) -> DataFrame``.
 ``source`` names the data set: a folder with one Parquet file or folder per
 table, or a catalog database (see :class:`ledgerline.sources.Warehouse`).
 Parameters default to the values of the warehouse's first query stream.
-
-Some analyses have a DuckDB statement of the same name beside their module
-(``<name>.sql``); it states the expected result independently of Spark and is
-used by the test-suite as an oracle.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str | None:
-    """The DuckDB statement that states what job ``name`` returns, if there is one."""
-    path = resources.files(__package__).joinpath(f"{name}.sql")
-    return path.read_text() if path.is_file() else None
