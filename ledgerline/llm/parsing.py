@@ -110,11 +110,12 @@ def text_fingerprint(text: Column) -> Column:
     return encode(F.coalesce(text, F.lit("")))
 
 
-def in_order(rows: DataFrame, key: str) -> DataFrame:
+def in_order(rows: DataFrame, key: str, ties: str) -> DataFrame:
     """Deal rows to tasks by ranges of ``key`` so that each task also has the row after its last.
 
     Adds ``part`` and ``after``, which is true for that extra row: the first row of the next task,
-    and for the last task the first of all. Only range bounds and each range's first key reach the driver.
+    and for the last task the first of all. Rows with equal keys are ordered by ``ties``; if the extra row is one of
+    them, the others come with it. Only range bounds and each range's first key reach the driver.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [at / parts for at in range(1, parts)]
@@ -130,7 +131,7 @@ def in_order(rows: DataFrame, key: str) -> DataFrame:
     extra = F.struct(F.create_map(*pairs)[F.col(key)].alias("part"), F.lit(True).alias("after")) if pairs else home
     dealt = cut.withColumn("to", F.explode(F.filter(F.array(home, extra), lambda x: x["part"].isNotNull())))
     dealt = dealt.drop("part").select("*", "to.part", "to.after").drop("to")
-    return dealt.repartitionById(len(splits) - 1, F.col("part")).sortWithinPartitions("part", "after", key)
+    return dealt.repartitionById(len(splits) - 1, F.col("part")).sortWithinPartitions("part", "after", key, ties)
 
 
 def compare_with_next(documents: DataFrame) -> DataFrame:
@@ -151,7 +152,12 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple[int, str]] = []
+        beyond = 0
         for frame in frames:
+            if beyond:
+                continue
+            beyond = int(frame["after"].sum())
+            frame = frame.iloc[: len(frame) - beyond + 1] if beyond else frame
             for texts in text_blocks(frame["text"]):
                 ids = frame["doc_id"].iloc[: len(texts)].tolist()
                 frame = frame.iloc[len(texts) :]
@@ -160,7 +166,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
                     yield _compared(held)
                     held = held[-1:]
 
-    return in_order(rows, "doc_id").select("doc_id", "text").mapInPandas(compare, schema)
+    return in_order(rows, "doc_id", "text").select("doc_id", "text", "after").mapInPandas(compare, schema)
 
 
 def _compared(rows: list[tuple[int, str]]) -> pd.DataFrame:

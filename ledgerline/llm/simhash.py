@@ -162,6 +162,20 @@ def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
     return connected_components(compare_buckets(keys, "fingerprint", compare, "a long, b long"))
 
 
+def _grouped(documents: DataFrame, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id, text_hash, fingerprint``, and for each fingerprint its group's smallest one, ``root``.
+
+    The groups also have ``component_id``, the smallest ``doc_id`` in the group.
+    """
+    text = F.coalesce("text", F.lit(""))
+    marked = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), simhash(text, words).alias("fingerprint")).checkpoint()
+    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    groups = link_fingerprints(firsts.select("fingerprint"), most_bits).withColumnRenamed("id", "fingerprint")
+    rooted = firsts.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked, rooted.join(names, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(documents: DataFrame, words: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
     """Fingerprint of each document and the group of near duplicates that it belongs to.
 
@@ -173,23 +187,31 @@ def near_duplicates(documents: DataFrame, words: int = 4, most_bits: int = MOST_
     Documents with equal fingerprints are one entry in the search, so a group of exact
     copies costs no more than one document.
     """
-    marked = documents.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = link_fingerprints(firsts.select("fingerprint"), most_bits).withColumnRenamed("id", "fingerprint")
-    rooted = firsts.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    marked, groups = _grouped(documents, words, most_bits)
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """The documents without all but the first of each group of near duplicates.
+    """One row of each group of near duplicates.
 
-    Keeps the row with the smallest ``doc_id`` of a group, and every row whose ``doc_id`` is null.
+    That is the row with the smallest ``doc_id``, and of several texts with that id the one with the smallest
+    hash. Rows without an id come last. Of rows that agree in id and text, one stays, whichever it is.
     """
-    repeats = near_duplicates(documents, words, most_bits).where("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    marked, groups = _grouped(documents, words, most_bits)
+    texts = marked.groupBy("doc_id", "text_hash", "fingerprint").agg(F.count("*").alias("copies")).join(groups, "fingerprint")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    best = texts.groupBy("root").agg(F.min(order).alias("best"))
+    judged = texts.join(best, "root").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "copies", (order != F.col("best")).alias("goes")
+    )
+    judged = judged.where("goes or copies > 1").checkpoint()
+    hashed = documents.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.expr("doc_id <=> _doc_id and _hash = _text_hash")
+    kept = hashed.join(judged, same, "left_anti")
+    repeated = judged.where("not goes")
+    if not repeated.isEmpty():
+        kept = kept.union(hashed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"]))
+    return kept.select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

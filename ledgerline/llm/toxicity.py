@@ -74,11 +74,14 @@ def fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.
     """Fit the model to the distinct features of labelled texts and of their counterfactuals.
 
     Keeps the features whose frequency differs most between the labels for the number of texts that
-    have them. ``charge`` weighs the squared score differences. Texts of one label only give constant scores.
+    have them. ``charge`` weighs the squared score differences. Without toxic texts every score is near zero; toxic ones
+    alone raise ``ValueError``, since a model that knows nothing else would take every text for toxic.
     """
     n, positive = len(toxic), int(toxic.sum())
-    if not 0 < positive < n:
-        return ToxicityModel({}, 30.0 if positive else -30.0)
+    if positive and positive == n:
+        raise ValueError("all labelled texts are toxic; the model also needs others")
+    if not positive:
+        return ToxicityModel({}, -30.0)
     row = np.repeat(np.arange(n), list(map(len, features)))
     names, at, count = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
     rate = positive / n
@@ -171,7 +174,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, threshold: float =
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``."""
+    """The documents that score below ``threshold``; all of them if no label is toxic."""
     model = train_toxicity(documents, labels)
     return documents.where(toxicity_score(F.col("text"), model) < threshold)
 

@@ -2,7 +2,7 @@
 
 Each record is a gzip member of its own, so a reader can start inside a file. A task looks
 for the gzip magic number in its range of bytes, and takes a place for a record's start only if
-what follows decodes to a WARC header. From there it goes from member to member, and reads every
+what follows decodes to a WARC header and to a row of further members. From there it goes from member to member, and reads every
 record that starts in its range to its end, also beyond the range.
 """
 
@@ -28,6 +28,9 @@ CHUNK = 1 << 20
 SPLIT = 32 << 20
 FILE_BYTES = 1 << 30
 LEAST_BYTES = 100
+MOST_TASKS = 20_000
+#: How far members must follow one another for the first of them to count as a record of this file.
+TRUSTED = 4 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -102,25 +105,55 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     return columns.mapInPandas(write, "path string, bytes long, records long").checkpoint()
 
 
+def unpack(source, at: int) -> tuple[bytes, int]:
+    """The data of the gzip member at a place in an open file, and where the member ends."""
+    source.seek(at)
+    unpacked, parts = zlib.decompressobj(31), []
+    while not unpacked.eof:
+        data = source.read(CHUNK)
+        if not data:
+            raise ValueError(f"the record at byte {at} is cut off")
+        at += len(data)
+        parts.append(unpacked.decompress(data))
+    return b"".join(parts), at - len(unpacked.unused_data)
+
+
 def members(source, start: int, stop: int) -> Iterator[bytes]:
     """Decoded gzip members of an open file that start in a range of bytes and hold WARC records."""
     at = first_record(source, start, stop)
     while at is not None and at < stop:
-        source.seek(at)
-        unpack, parts = zlib.decompressobj(31), []
-        while not unpack.eof:
-            data = source.read(CHUNK)
-            if not data:
-                raise ValueError(f"the record at byte {at} is cut off")
-            at += len(data)
-            parts.append(unpack.decompress(data))
-        at -= len(unpack.unused_data)
-        yield b"".join(parts)
+        record, at = unpack(source, at)
+        yield record
         source.seek(at)
         if source.read(3) != MAGIC:  # padding, or the end of the file
             at = first_record(source, at, stop)
 
 
+def is_record(source, at: int) -> bool:
+    """Whether a record of this file starts at a place.
+
+    Its header must have the fields that every record has. Records of an archive that is itself a
+    record's payload look the same, but what follows the last of them is no member. Members must therefore follow one
+    another to the file's end, or for ``TRUSTED`` bytes; the records of a larger archive inside a record, stored
+    without compression, are taken for the file's own.
+    """
+    source.seek(at)
+    try:
+        head = zlib.decompressobj(31).decompress(source.read(CHUNK), CHUNK).partition(b"\r\n\r\n")[0].lower()
+        if not head.startswith(b"warc/") or b"\r\nwarc-type:" not in head or b"\r\ncontent-length:" not in head:
+            return False
+        end = at
+        while end < at + TRUSTED:
+            _, end = unpack(source, end)
+            source.seek(end)
+            following = source.read(3)
+            if following != MAGIC:
+                return not following.strip(b"\0")
+        return True
+    except (zlib.error, ValueError):
+        return False  # the same three bytes inside a member's data
+
+
 def first_record(source, start: int, stop: int) -> int | None:
     """Where the first record starts in a range of bytes."""
     while start < stop:
@@ -130,12 +163,8 @@ def first_record(source, start: int, stop: int) -> int | None:
             return None
         found = data.find(MAGIC)
         while 0 <= found < stop - start:
-            source.seek(start + found)
-            try:
-                if zlib.decompressobj(31).decompress(source.read(4096), 5) == b"WARC/":
-                    return start + found
-            except zlib.error:
-                pass  # the same three bytes inside a member's data
+            if is_record(source, start + found):
+                return start + found
             found = data.find(MAGIC, found + 1)
         start += len(data) - len(MAGIC) + 1
     return None
@@ -159,9 +188,11 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-def read_archives(files: DataFrame, split_bytes: int = SPLIT) -> DataFrame:
+def read_archives(files: DataFrame, split_bytes: int = SPLIT, tasks: int = MOST_TASKS) -> DataFrame:
     """Read the records of gzipped WARC files, given by ``path`` and ``bytes``, in ranges of ``split_bytes``.
 
+    Each range has its own task; beyond ``tasks`` of them, tasks read several.
+
     Returns ``record_id, record_type, refers_to, url, payload_bytes, payload_digest, payload``. Size and digest are
     taken from the payload itself, or from the header of a revisit, whose payload is null. Records
     without an HTTP message, such as a file's description, are left out.
@@ -186,7 +217,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(
+    return ranges.repartition(min(max(ranges.count(), 1), tasks)).mapInPandas(
         read,
         "record_id string, record_type string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary",
     )

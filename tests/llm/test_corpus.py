@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 
 from ledgerline.llm.licenses import scan_licenses
 from ledgerline.llm.parsing import compare_with_next, fingerprints, likeness
@@ -48,6 +49,25 @@ def test_magic_inside_a_record_is_no_record(spark, scratch):
     assert [row["payload"] for row in read_archives(files, 100).collect()] == [inner] * 3
 
 
+def test_an_archive_inside_a_record_is_one_record(spark, scratch):
+    """An archive of four records, stored without compression as the payload of another; made up for the test."""
+
+    def member(payload, level):
+        http = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+        head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n"
+        pack = zlib.compressobj(level, zlib.DEFLATED, 31)
+        return pack.compress(head % len(http) + http + b"\r\n\r\n") + pack.flush()
+
+    inner = b"".join(member(b"page %d" % n, 6) for n in range(4))
+    path = os.path.join(scratch, "archive.warc.gz")
+    with open(path, "wb") as file:
+        file.write(member(inner, 0))
+    files = spark.createDataFrame([(path, os.path.getsize(path))], "path string, bytes long")
+    found = read_archives(files, 100)
+    assert [row["payload"] for row in found.collect()] == [inner]
+    assert found.rdd.getNumPartitions() == -(-os.path.getsize(path) // 100)
+
+
 def test_equal_substrings_share_names():
     pick = np.random.default_rng(2)
     text = "".join(map(chr, pick.integers(97, 123, 6000)))
@@ -78,6 +98,14 @@ def test_next_documents_across_tasks(spark):
     assert compare_with_next(frame.limit(0)).count() == 0
 
 
+def test_documents_with_one_id_follow_each_other_by_text(spark):
+    rows = sorted((n // 7, f"text {n % 5} of {n // 7}" * 9) for n in range(400))
+    found = compare_with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    edited = [text[: len(text) - len(text) // 4] + after[: len(text) // 4] for (_, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True)]
+    want = sorted((own[0], hashlib.sha256(text.encode()).hexdigest()) for own, text in zip(rows, edited, strict=True))
+    assert sorted((row["doc_id"], row["edited_sha256"]) for row in found) == want
+
+
 def labelled(spark):
     """Made-up texts in which abuse is marked by one word, and one group is named mostly in abusive texts."""
     pick = np.random.default_rng(3)
@@ -107,6 +135,9 @@ def test_toxic_documents_go_and_empty_ones_stay(spark):
     kept = {row["doc_id"] for row in drop_toxic(documents.union(more), labels).collect()}
     assert {5000, None, 1, 2} <= kept and 5001 not in kept and 0 not in kept
     assert drop_toxic(documents, labels.limit(0)).count() == 900
+    assert drop_toxic(documents, labels.where("toxic = 0")).count() == 900
+    with pytest.raises(ValueError, match="all labelled texts are toxic"):
+        drop_toxic(documents, labels.where("toxic = 1"))
 
 
 def test_licences_are_found_and_inherited(spark):

@@ -78,10 +78,19 @@ def test_near_duplicate_documents(spark):
     assert found == {(5, 3), (3, 3), (9, 3), (4, 4), (7, 6), (6, 6), (8, 6), (None, 3)}
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted((row["doc_id"] or -1) for row in kept.collect()) == [-1, 3, 4, 4, 6]
+    assert sorted(row["doc_id"] for row in kept.collect()) == [3, 4, 4, 6]
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_where_ids_repeat(spark):
+    first, second, third = ("".join(f"{word}{n} " for n in range(400)) for word in ("one", "two", "three"))
+    rows = [(3, first), (5, first), (5, second), (7, second + "more"), (8, third), (8, third), (None, third), (None, None), (None, "")]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, root string").repartition(4)
+    kept = sorted(((row["doc_id"], row["text"] or "") for row in drop_near_duplicates(documents).collect()), key=repr)
+    assert kept == sorted([(3, first), (5, second), (8, third), (None, "")], key=repr)
+    assert drop_near_duplicates(documents.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(300)] + [(500, 501), (7, 7), (None, 3)]
     found = {row["id"]: row["root"] for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
