@@ -6,8 +6,6 @@ Each stage takes the documents that the one before kept. All but the last return
 from __future__ import annotations
 
 import os
-import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from ledgerline.llm.line_dedup import without_repeated_lines
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.simhash import drop_near_duplicates
 from ledgerline.llm.toxicity import drop_toxic
-from ledgerline.session import work_root
+from ledgerline.sources.scratch import scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +47,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each stage's result is written and read again."""
-    folder = posixpath.join(work_root(spark), f"corpus-{uuid.uuid4().hex}")
+    """Apply all stages to the documents in ``sf_dir``; each stage's result is written and read again.
+
+    Only the last result is kept, as a checkpoint. Null texts count as empty and are packed as such. Repeated rows
+    are near duplicates of each other, so one stays. No documents give no sequences.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    with scratch_folder(spark, "corpus") as folder:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+        return docs.checkpoint()
