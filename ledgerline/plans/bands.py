@@ -15,7 +15,7 @@ from ledgerline.sources import Warehouse
 
 # (list price, coupon amount, wholesale cost) lower bounds of the six quantity bands.
 PRICE_BAND_BOUNDS = ((4, 6821, 7), (21, 1925, 53), (110, 9184, 27), (106, 6709, 65), (60, 7247, 43), (144, 10795, 15))
-QUANTITY_BANDS = ((0, 5), (5, 10), (10, 15), (15, 20), (20, 25), (25, 30))
+QUANTITY_BANDS = ((0, 5), (6, 10), (11, 15), (16, 20), (21, 25), (26, 30))
 
 
 def list_price_bands(
@@ -23,9 +23,8 @@ def list_price_bands(
 ) -> DataFrame:
     """Mean, count and distinct count of store list price in six quantity bands; one row.
 
-    Each line is tagged with every band it falls in (bands may share an
-    edge), exploded, and aggregated per band in one pass; the six band rows
-    are then widened into one row. A band without lines has a NULL mean and
+    Each line is tagged with its band and aggregated per band in one pass; the six
+    band rows are then widened into one row. Bands must not overlap. A band without lines has a NULL mean and
     zero counts.
     """
     wh = Warehouse(spark, source)
@@ -38,7 +37,7 @@ def list_price_bands(
             | F.col("ss_wholesale_cost").between(wc, wc + 20)
         )
         tags.append(F.when(hit, F.lit(k)))
-    banded = lines.select(F.explode(F.array(*tags)).alias("band"), "ss_list_price").filter(F.col("band").isNotNull())
+    banded = lines.select(F.coalesce(*tags).alias("band"), "ss_list_price").filter(F.col("band").isNotNull())
     per_band = banded.groupBy("band").agg(
         F.avg("ss_list_price").alias("lp"),
         F.count("ss_list_price").alias("cnt"),

@@ -85,19 +85,19 @@ def channel_overlap(spark: SparkSession, source: str, month_seq: int = 1203) ->
 
 
 def preferred_zip_profit(
-    spark: SparkSession, source: str, zips=None, year: int = 2000, quarter: int = 2, min_preferred: int = 10
+    spark: SparkSession, source: str, zips=(), year: int = 2000, quarter: int = 2, min_preferred: int = 10
 ) -> DataFrame:
     """Quarterly store profit per store name, for stores sharing a two-digit zip prefix with zips that have
     over ``min_preferred`` preferred customers.
 
-    ``zips`` limits the candidate zip codes (first five characters); None
-    keeps every zip. A sale counts once per qualifying zip with its store's
+    ``zips`` limits the candidate zip codes (first five characters); without any,
+    every zip counts. A sale counts once per qualifying zip with its store's
     prefix.
     """
     wh = Warehouse(spark, source)
     addresses = wh["customer_address"].select("ca_address_sk", first_chars("ca_zip", 5).alias("zip5"))
     candidates = addresses.select("zip5").distinct()
-    if zips is not None:
+    if zips:
         candidates = candidates.filter(F.col("zip5").isin(list(zips)))
     preferred = (
         wh["customer_dim"].filter(F.col("c_preferred_cust_flag") == "Y").select("c_current_addr_sk")

@@ -54,11 +54,10 @@ def _finish(aggregate: str, hit: Column) -> Column:
     n = F.sum(F.when(hit, F.col("n")))
     s = F.sum(F.when(hit, F.col("s")))
     if aggregate == "avg":
-        return F.when(n > 0, s / n)
+        return as_double(s) / as_double(F.nullif(n, F.lit(0)))
     q = F.sum(F.when(hit, F.col("q")))
     # Exact decimal moments; the sample variance is (n * q - s^2) / (n * (n - 1)).
-    variance = (n * q - s * s) / (n * (n - 1))
-    return F.when(n > 1, F.sqrt(F.greatest(variance.cast("double"), F.lit(0.0))))
+    return F.when(n > 1, F.sqrt(as_double(n * q - s * s) / as_double(n * (n - 1))))
 
 
 def yearly_customer_totals(
@@ -109,11 +108,17 @@ def yearly_customer_totals(
     )
 
 
-def _growth(tag: str) -> Column:
-    return F.when(F.col(f"{tag}1_total") > 0, safe_ratio(F.col(f"{tag}2_total"), F.col(f"{tag}1_total")))
+def grows_more(later: Column, earlier: Column, other_later: Column, other_earlier: Column, exact: bool = True) -> Column:
+    """Whether ``later / earlier`` exceeds the other ratio, for positive earlier amounts.
+
+    The ratios are multiplied out, so that equal growth of decimal sums never counts as more. Means and
+    deviations, which aren't ``exact``, must differ by more than their rounding.
+    """
+    own, other = later * other_earlier, other_later * earlier
+    return own > other if exact else own - other > F.abs(other) * 1e-12
 
 
-def growth_leaders(totals: DataFrame, leader: str, others: list[str], attributes: list[str]) -> DataFrame:
+def growth_leaders(totals: DataFrame, leader: str, others: list[str], attributes: list[str], exact: bool = True) -> DataFrame:
     """Customer rows whose ``leader`` channel growth beats every other channel's, with the attributes of the
     store second-year group (columns ``customer_id`` and ``store2_<attribute>``).
 
@@ -133,7 +138,8 @@ def growth_leaders(totals: DataFrame, leader: str, others: list[str], attributes
         condition = part if condition is None else condition & part
     for other in others:
         if other != leader:
-            condition = condition & (_growth(leader) > _growth(other))
+            amounts = [F.col(f"{channel}{n}_total") for channel in (leader, other) for n in (2, 1)]
+            condition = condition & grows_more(*amounts, exact=exact)
 
     groups = totals.withColumn("__groups", F.count(F.lit(1)).over(Window.partitionBy("c_customer_id")))
     present = reduce(lambda a, b: a & b, [F.col(f"{slot}_lines") > 0 for slot in slots])
@@ -160,8 +166,9 @@ def catalog_growth_leaders(
 ) -> DataFrame:
     """Customers whose catalog year-on-year growth beats both their store and web growth."""
     wh = Warehouse(spark, source)
+    # Twice the line value, which grows as the value does and needs no rounding.
     values = {
-        c: ((c.sc("ext_list_price") - c.sc("ext_wholesale_cost") - c.sc("ext_discount_amt")) + c.sc("ext_sales_price")) / 2
+        c: (c.sc("ext_list_price") - c.sc("ext_wholesale_cost") - c.sc("ext_discount_amt")) + c.sc("ext_sales_price")
         for c in CHANNELS
     }
     totals = yearly_customer_totals(wh, values, year, CUSTOMER_ATTRIBUTES)
@@ -200,7 +207,7 @@ def web_payment_growth(
     values = {c: c.sc("net_paid") for c in (STORE, WEB)}
     attributes = ["c_first_name", "c_last_name"]
     totals = yearly_customer_totals(wh, values, year, attributes, aggregate)
-    matched = growth_leaders(totals, "web", ["store"], attributes)
+    matched = growth_leaders(totals, "web", ["store"], attributes, exact=aggregate not in ("avg", "stddev_samp"))
     out = matched.select(
         "customer_id",
         F.col("store2_c_first_name").alias("customer_first_name"),
@@ -250,9 +257,11 @@ def county_web_growth(spark: SparkSession, source: str, year: int = 2000, order_
     def growth(ch: str, a: int, b: int) -> Column:
         return F.when(F.col(f"{ch}_q{a}") > 0, safe_ratio(F.col(f"{ch}_q{b}"), F.col(f"{ch}_q{a}")))
 
-    out = per_county.filter(
-        present & (growth("web", 1, 2) > growth("store", 1, 2)) & (growth("web", 2, 3) > growth("store", 2, 3))
-    ).select(
+    def web_ahead(a: int, b: int) -> Column:
+        started = (F.col(f"web_q{a}") > 0) & (F.col(f"store_q{a}") > 0)
+        return started & grows_more(*[F.col(f"{channel}_q{q}") for channel in ("web", "store") for q in (b, a)])
+
+    out = per_county.filter(present & web_ahead(1, 2) & web_ahead(2, 3)).select(
         "ca_county",
         F.lit(year).cast("int").alias("d_year"),
         growth("web", 1, 2).alias("web_q1_q2_increase"),

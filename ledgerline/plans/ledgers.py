@@ -72,8 +72,8 @@ def channel_profit_ledger(spark: SparkSession, source: str, start: str = "1999-0
             )
             in_window = c.rc("returned_date_sk") == F.col("d_date_sk")
             returns = returns.join(dates, in_window, "left_semi").join(
-                origin, (c.rc("item_sk") == F.col("o_item")) & (c.rc("order_number") == F.col("o_order")), "left"
-            )
+                origin, (c.rc("item_sk") == F.col("o_item")) & (c.rc("order_number") == F.col("o_order"))
+            )  # returns without a site of their own drop out below anyway
             outlet = F.col("outlet_key")
         else:
             outlet = c.rc(return_outlet)

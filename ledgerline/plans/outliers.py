@@ -11,17 +11,17 @@ from ledgerline.operators.groups import with_group_aggregates
 from ledgerline.sources import Warehouse
 
 # Item profiles of the manufacturer and manager outlier reports:
-# (categories, classes, brands) per profile.
+# (categories, classes, brands) per profile. No brands means every brand.
 OUTLIER_PROFILES = (
     (
         ("Books", "Children", "Electronics"),
         ("personal", "portable", "reference", "self-help"),
-        ("scholaramalgamalg #14", "scholaramalgamalg #7", "exportiunivamalg #9", "scholaramalgamalg #9"),
+        (),
     ),
     (
         ("Women", "Music", "Men"),
         ("accessories", "classical", "fragrances", "pants"),
-        ("amalgimporto #1", "edu packscholar #1", "exportiimporto #1", "importoamalg #1"),
+        (),
     ),
 )
 
@@ -30,7 +30,7 @@ def _profile_filter(profiles) -> Column:
     cond = None
     for categories, classes, brands in profiles:
         part = F.col("i_category").isin(list(categories)) & F.col("i_class").isin(list(classes))
-        if brands is not None:
+        if brands:
             part = part & F.col("i_brand").isin(list(brands))
         cond = part if cond is None else cond | part
     return cond
@@ -80,8 +80,8 @@ def manager_outliers(spark: SparkSession, source: str, month_seq: int = 1176, pr
 
 
 CLASS_PROFILES = (
-    (("Shoes", "Home", "Sports"), ("kids", "bedding", "basketball"), None),
-    (("Books", "Women", "Jewelry"), ("mystery", "dresses", "womens watch"), None),
+    (("Shoes", "Home", "Sports"), ("kids", "bedding", "basketball"), ()),
+    (("Books", "Women", "Jewelry"), ("mystery", "dresses", "womens watch"), ()),
 )
 
 

@@ -21,12 +21,14 @@ def best_and_worst_items(spark: SparkSession, source: str, store: int = 201, nul
     wh = Warehouse(spark, source)
     lines = wh["store_sales"].filter(F.col("ss_store_sk") == store).select("ss_item_sk", "ss_net_profit", null_column)
     threshold = (
-        lines.filter(F.col(null_column).isNull()).groupBy().agg(F.avg("ss_net_profit").alias("baseline"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 0)
-        .select("baseline")
+        lines.filter(F.col(null_column).isNull())
+        .agg(F.sum("ss_net_profit").alias("all_profit"), F.count("ss_net_profit").alias("all_lines"))
     )
-    means = lines.groupBy("ss_item_sk").agg(F.avg("ss_net_profit").alias("rank_col"))
-    candidates = means.crossJoin(F.broadcast(threshold)).filter(F.col("rank_col") > F.lit(0.9) * F.col("baseline"))
+    profit = {"rank_col": F.avg("ss_net_profit"), "profit": F.sum("ss_net_profit"), "lines": F.count("ss_net_profit")}
+    means = lines.groupBy("ss_item_sk").agg(*[value.alias(name) for name, value in profit.items()])
+    # Both means are multiplied out, so that an item exactly at the threshold is left out.
+    above = F.col("profit") * F.col("all_lines") * 10 > F.col("all_profit") * F.col("lines") * 9
+    candidates = means.crossJoin(F.broadcast(threshold)).filter(above)
     ascending = candidates.withColumn("rnk", F.rank().over(Window.orderBy(F.col("rank_col").asc_nulls_last()))).filter(
         F.col("rnk") < 11
     )

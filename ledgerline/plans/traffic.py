@@ -126,10 +126,9 @@ def stock_shortfalls(
         .join(wh["customer_demographics"].filter(F.col("cd_marital_status") == marital).select("cd_demo_sk"), F.col("cs_bill_cdemo_sk") == F.col("cd_demo_sk"))
         .join(wh["household_demographics"].filter(F.col("hd_buy_potential") == buy_potential).select("hd_demo_sk"), F.col("cs_bill_hdemo_sk") == F.col("hd_demo_sk"))
     )
-    stock = wh["inventory"].join(
-        wh["date_dim"].select(F.col("d_date_sk").alias("inv_day"), F.col("d_week_seq").alias("inv_week")),
-        F.col("inv_date_sk") == F.col("inv_day"),
-    )
+    days = wh["date_dim"].select(F.col("d_date_sk").alias("inv_day"), F.col("d_week_seq").alias("inv_week"))
+    days = days.join(sold, F.col("inv_week") == F.col("week"), "left_semi")  # only the year's stock is read on
+    stock = wh["inventory"].join(days, F.col("inv_date_sk") == F.col("inv_day"))
     matched = (
         lines.join(
             stock,
@@ -249,19 +248,20 @@ def repeat_cross_sales(
     """
     wh = Warehouse(spark, source)
     refunds = F.col("cr_refunded_cash") + F.col("cr_reversed_charge") + F.col("cr_store_credit")
+    items = wh["item"].filter(
+        F.col("i_color").isin(list(colours))
+        & F.col("i_current_price").between(F.lit(price), F.lit(price + 10))
+        & F.col("i_current_price").between(F.lit(price + 1), F.lit(price + 15))
+    ).select("i_item_sk", "i_product_name")
     catalog_items = (
         wh["catalog_sales"].select("cs_item_sk", "cs_order_number", "cs_ext_list_price")
+        .join(items, F.col("cs_item_sk") == F.col("i_item_sk"), "left_semi")
         .join(wh["catalog_returns"], (F.col("cs_item_sk") == F.col("cr_item_sk")) & (F.col("cs_order_number") == F.col("cr_order_number")))
         .groupBy("cs_item_sk")
         .agg(F.sum("cs_ext_list_price").alias("sale"), F.sum(refunds).alias("refund"))
         .filter(F.col("sale") > F.lit(2) * F.col("refund"))
         .select("cs_item_sk")
     )
-    items = wh["item"].filter(
-        F.col("i_color").isin(list(colours))
-        & F.col("i_current_price").between(F.lit(price), F.lit(price + 10))
-        & F.col("i_current_price").between(F.lit(price + 1), F.lit(price + 15))
-    ).select("i_item_sk", "i_product_name")
 
     def role(table, key, prefix, cols):
         return wh[table].select(F.col(key).alias(f"{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
