@@ -20,3 +20,9 @@ def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file that says that something is done."""
     store, place = store_of(spark, path)
     store.create(place, True).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller has written itself."""
+    store, place = store_of(spark, path)
+    store.delete(place, True)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from ledgerline.session import work_root
-from ledgerline.sources.files import store_of
+from ledgerline.sources.files import delete
 
 
 @contextmanager
@@ -22,5 +22,4 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        store, place = store_of(spark, folder)
-        store.delete(place, True)
+        delete(spark, folder)
