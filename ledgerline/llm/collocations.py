@@ -18,18 +18,24 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.word_table import text_blocks
+from ledgerline.session import settings
+from ledgerline.sources.files import delete
 from ledgerline.sources.scratch import scratch_folder
 
 LEAST = 30
 LONGEST = 4
-SHARDS = 4
+SHARDS = 2
 TOP = 2000
+COUNTS = "lang string, phrase string, words int, start int, n long"
 UNKNOWN = "und"
+#: Each scan's shuffle files go once its counts are written.
+CLEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 #: Places for phrases in the table that scans share.
 PLACE_BITS = 24
 NEVER = 255
@@ -57,42 +63,40 @@ def place(phrases: np.ndarray) -> np.ndarray:
 def phrase_counts(texts: list[str], lang: str, since: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[tuple]:
     """Count the phrases of some texts that are active in a scan.
 
-    Gives ``phrase, words, start, n`` with the scan in which the phrase became active. The phrase of no words has
-    the number of all words. ``since`` tells after how many scans the phrase at each place reached the threshold.
+    Gives lists of phrases of one length, with that length, the scans in which they became active, and their counts.
+    The phrase of no words has the number of all words. ``since`` tells after how many scans the phrase
+    at each place reached the threshold.
     """
-    data = CUT.join([text.encode() for text in texts])
-    tokens = data.lower().translate(SIGNS).replace(CUT, b" \xff ").split()
-    order = {CUT: 0}
-    for token in tokens:
-        order.setdefault(token, len(order))
-    words = list(order)
-    at = np.fromiter(map(order.__getitem__, tokens), np.int64, len(tokens))
+    tokens = CUT.join([text.encode() for text in texts]).lower().translate(SIGNS).replace(CUT, b" \xff ").split()
+    words = list(dict.fromkeys([CUT, *tokens]))
+    number = dict(zip(words, range(len(words))))
+    at = np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens))
     if scan < shards:
-        counts = np.bincount(at, minlength=1)
-        yield "", 0, 0, int(counts[1:].sum())
-        for word, n in zip(words[1:], counts[1:].tolist()):
-            yield word.decode(), 1, 0, n
+        counts = np.bincount(at, minlength=len(words))
+        yield [b""], 0, np.zeros(1, np.int32), counts[1:].sum(keepdims=True)
+        yield words[1:], 1, np.zeros(len(words) - 1, np.int32), counts[1:]
     hashes = word_hashes(words, lang)
     reached = since[place(hashes)]
     reached[0] = NEVER  # no phrase holds a sign that cuts
-    hashes, reached, single = hashes[at], reached[at], hashes[at]
+    hashes, reached = hashes[at], reached[at]
+    single = hashes
     for length in range(2, longest + 1):
-        if len(reached) < 2:
-            return
         start = np.maximum(reached[:-1], reached[1:])
-        active = np.flatnonzero((start <= scan) & (scan - start.astype(np.int64) < shards))
+        if not (start < NEVER).any():
+            return
         hashes = lengthen(hashes[:-1], single[length - 1 :])
+        active = np.flatnonzero((start <= scan) & (start > scan - shards))
         if len(active):
             active = active[np.argsort(hashes[active], kind="stable")]
-            fresh = np.zeros(len(active), bool)
-            fresh[0] = True
+            fresh = np.ones(len(active), bool)
+            fresh[1:] = hashes[active[1:]] != hashes[active[:-1]]
             for offset in range(length):
                 word = at[active + offset]
                 fresh[1:] |= word[1:] != word[:-1]
             firsts = np.flatnonzero(fresh)
             found = active[firsts]
-            for i, began, n in zip(found.tolist(), start[found].tolist(), np.diff(firsts, append=len(active)).tolist()):
-                yield b" ".join(tokens[i : i + length]).decode(), length, began, n
+            phrases = [b" ".join(tokens[i : i + length]) for i in found.tolist()]
+            yield phrases, length, start[found].astype(np.int32), np.diff(firsts, append=len(active))
         reached = np.maximum(since[place(hashes)], start)
 
 
@@ -112,45 +116,39 @@ def frequent_phrases(documents: DataFrame, folder: str, least: int = LEAST, long
     dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
     stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
     since = np.full(1 << PLACE_BITS, NEVER, np.uint8)
-    complete = F.col("start") + shards
-    tables: list[DataFrame] = []
+    counted = None
     last = scan = 0
     while scan < last + shards:
         if scan + shards >= NEVER:
             raise ValueError(f"{shards} shards need too many scans")
         shared = spark.sparkContext.broadcast(since)
-        found = stored.where(F.col("shard") == scan % shards).mapInPandas(
-            _scanner(shared, scan, shards, longest), "lang string, phrase string, words int, start int, n long"
-        )
-        if tables:
-            found = found.union(tables[-1].where(complete > scan))
-        total = found.groupBy("lang", "phrase", "words", "start").agg(F.sum("n").alias("n"))
-        kept = total.where((F.col("n") >= least) | (F.col("words") == 0) | (complete > scan + 1))
+        found = stored.where(F.col("shard") == scan % shards).mapInArrow(_scanner(shared, scan, shards, longest), COUNTS)
+        total = (found if counted is None else found.union(counted)).groupBy("lang", "phrase", "words", "start").agg(F.sum("n").alias("n"))
+        # Rare phrases stay only as long as their cycle isn't complete.
+        kept = total.where((F.col("n") >= least) | (F.col("words") == 0) | (F.col("start") + shards > scan + 1))
         kept.write.parquet(f"{folder}/counts-{scan}")
         shared.destroy()
-        tables.append(spark.read.schema(kept.schema).parquet(f"{folder}/counts-{scan}"))
+        counted = spark.read.schema(COUNTS).parquet(f"{folder}/counts-{scan}")
+        if scan:
+            delete(spark, f"{folder}/counts-{scan - 1}")
         scan += 1
-        large = tables[-1].where((F.col("n") >= least) & F.col("words").between(1, longest - 1))
-        fresh = _places(large) & (since == NEVER)
+        fresh = _places(counted.where((F.col("n") >= least) & F.col("words").between(1, longest - 1))) & (since == NEVER)
         if fresh.any():
             since[fresh] = last = scan
-    done = [table.where(complete == number + 1).drop("start") for number, table in enumerate(tables)]
-    found = done[0]
-    for table in done[1:]:
-        found = found.union(table)
-    return found
+    return counted.drop("start")
 
 
 def _scanner(shared, scan: int, shards: int, longest: int):
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                for block in text_blocks(texts, 8_000_000):
-                    rows = list(phrase_counts(block, lang, shared.value, scan, shards, longest))
-                    if rows:
-                        own = pd.DataFrame(rows, columns=["phrase", "words", "start", "n"])
-                        own.insert(0, "lang", lang)
-                        yield own
+    types = pa.schema({"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "start": pa.int32(), "n": pa.int64()})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, texts in batch.to_pandas().groupby("lang")["text"]:
+                for block in text_blocks(texts, 4_000_000):
+                    for phrases, words, start, n in phrase_counts(block, lang, shared.value, scan, shards, longest):
+                        names = pa.array(phrases, pa.binary()).cast(pa.string())
+                        columns = [[lang] * len(phrases), names, np.full(len(phrases), words), start, n]
+                        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types.types)], types)
 
     return count
 
@@ -219,7 +217,7 @@ def mine_collocations(
     each time. Languages without a phrase of ``least`` occurrences give no row. See :func:`frequent_phrases` for
     words, phrases and nulls, and :func:`score_collocations` for the scores.
     """
-    with scratch_folder(documents.sparkSession, "phrases") as folder:
+    with scratch_folder(documents.sparkSession, "phrases") as folder, settings(documents.sparkSession, CLEAN):
         phrases = frequent_phrases(documents, folder, least, longest, shards)
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
         best = score_collocations(phrases, inside).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.running import with_running_totals
+from ledgerline.session import settings
 from ledgerline.sources.scratch import scratch_folder
 
 FAN = 8
@@ -165,14 +166,10 @@ def climb_to_root(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     views = {"leaves": f"leaves_{tag}", "nodes": f"nodes_{tag}"}
     starts.select(*columns).union(lone.select(*columns)).createOrReplaceTempView(views["leaves"])
     nodes.withColumn("block", F.explode(F.sequence("low", "high"))).createOrReplaceTempView(views["nodes"])
-    before = {key: spark.conf.get(key, None) for key in NO_LIMIT}
     try:
-        for key, value in NO_LIMIT.items():
-            spark.conf.set(key, value)
-        return spark.sql(CLIMB.format(fan=FAN, **views)).checkpoint()
+        with settings(spark, NO_LIMIT):
+            return spark.sql(CLIMB.format(fan=FAN, **views)).checkpoint()
     finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
         for view in views.values():
             spark.catalog.dropTempView(view)
 
