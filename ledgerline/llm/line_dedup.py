@@ -48,6 +48,7 @@ def repeated_line_bitmaps(
         .groupBy("hash", "check")
         .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= least_documents)
+        .checkpoint()  # stored, so that the join below can be split where a third of all documents have one line
     )
     words = (
         spots.join(repeated, ["hash", "check"])
