@@ -1,8 +1,8 @@
 """Licences of files, from notices in their text or from the nearest licence file above them.
 
-A notice is compared with templates by the cosine of sparse TF-IDF vectors. Every line of a
-file is a candidate, and so are whole licence files. Most lines are ruled out before they are cut into
-words: each template has a few words so rare that a line without all of them can't be similar
+A notice is compared with templates by the cosine of sparse TF-IDF vectors. Every paragraph
+and every line of a file is a candidate; an SPDX tag names its licence itself. Most paragraphs are ruled out early:
+each template has a few words so rare that a text without all of them can't be similar
 enough, whatever else it holds. All work is in DataFrame functions.
 """
 
@@ -12,22 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_COSINE = 0.7
-#: Usual short notices and opening sentences, by SPDX identifier.
+#: Short notices, titles, header paragraphs and telling clauses of common licences, by SPDX identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
+#: Licences whose full text also holds the notice of another: a file with both has the first.
+CONTAINS = (("BSD-3-Clause", "BSD-2-Clause"), ("GPL-2.0-only", "GPL-2.0-or-later"), ("GPL-3.0-only", "GPL-3.0-or-later"))
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+#: Paragraphs end at lines without letters or digits, and before numbered clauses.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n|\d{1,2}[.)]\s)"
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
 
 
 def words(text: Column) -> Column:
@@ -75,10 +89,15 @@ def own_licenses(files: DataFrame, templates: DataFrame, least_cosine: float = L
     telling = telling_words(weights.collect(), least_cosine)
     if not telling:
         return files.select("path", F.lit(None).cast("string").alias("license"), F.lit(0.0).alias("cosine")).where("false")
-    has_word = rf"(?<![\p{{L}}\p{{N}}])({'|'.join(telling)})(?![\p{{L}}\p{{N}}])"
-    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.array("text")).otherwise(F.array())
-    parts = files.where("path is not null").select("path", F.explode(F.concat(F.split("text", "\n"), whole)).alias("part"))
-    parts = parts.where(F.lower("part").rlike(has_word)).select("path", words(F.col("part")).alias("words"))
+    told = lambda part: F.arrays_overlap(words(F.col(part)), F.array(*map(F.lit, telling)))
+    paragraphs = files.where("path is not null").select("path", F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
+    parts = (
+        paragraphs.where(told("paragraph"))
+        .select("path", F.explode(F.array_distinct(F.concat(F.array("paragraph"), F.split("paragraph", "\n")))).alias("part"))
+        .where(told("part"))
+        .select("path", words(F.col("part")).alias("words"))
+        .checkpoint()
+    )
     notices = parts.select("words").distinct().withColumn("word", F.explode("words"))
     idf = weights.select("word", "weight").distinct()
     total = F.broadcast(weights.select(F.log(F.max("total") * 2 + 2).alias("rarest")))
@@ -92,7 +111,19 @@ def own_licenses(files: DataFrame, templates: DataFrame, least_cosine: float = L
     scores = shared.agg(F.sum(F.col("weight") ** 2).alias("dot")).join(sized, "words")
     scores = scores.withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("size"))).where(F.col("cosine") >= least_cosine)
     best = scores.groupBy("words").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    return parts.join(best, "words").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
+    found = parts.join(best, "words").groupBy("path", "best.license").agg(F.max("best.cosine").alias("cosine"))
+    found = found.groupBy("path").agg(F.collect_list(F.struct("cosine", "license")).alias("found"))
+    for outer, inner in CONTAINS:
+        kept = f"filter(found, one -> one.license != '{inner}' or not array_contains(found.license, '{outer}'))"
+        found = found.withColumn("found", F.expr(kept))
+    return found.select("path", F.array_max("found").alias("best")).select("path", "best.license", "best.cosine")
+
+
+def tagged_licenses(files: DataFrame) -> DataFrame:
+    """The licence that each file's first SPDX tag names: ``path, license, cosine``, the cosine being one."""
+    tagged = files.where(F.col("path").isNotNull() & F.col("text").contains("SPDX-License-Identifier:"))
+    named = tagged.select("path", F.regexp_extract("text", SPDX_TAG, 1).alias("license")).where("license != ''")
+    return named.groupBy("path").agg(F.max("license").alias("license")).withColumn("cosine", F.lit(1.0))
 
 
 def parent(path: Column) -> Column:
@@ -103,7 +134,8 @@ def parent(path: Column) -> Column:
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """The licence of each ``path, text`` row, its own or inherited.
 
-    A file with a notice has the licence of the template nearest to it by cosine. Others inherit
+    A file with an SPDX tag has the licence that it names, else that of the template nearest to one of its
+    notices by cosine. Others inherit
     from the licence file in the nearest directory above them, their own directory first. Returns
     ``path, license, cosine, inherited_from``, one row per input row; ``cosine`` is null for inherited licences, and
     all three are null where nothing applies. Null texts have no notice; null paths have no licence.
@@ -112,7 +144,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_co
     """
     if templates is None:
         templates = files.sparkSession.createDataFrame(NOTICES, "license string, text string")
-    own = own_licenses(files, templates, least_cosine).checkpoint()
+    tagged = tagged_licenses(files)
+    similar = own_licenses(files, templates, least_cosine).join(tagged.select("path"), "path", "left_anti")
+    own = similar.unionByName(tagged).checkpoint()
     name = F.element_at(F.split("path", "/"), -1)
     above = own.where(name.rlike(LICENSE_FILE)).groupBy(parent(F.col("path")).alias("above"))
     above = above.agg(F.max(F.struct("cosine", "license", "path")).alias("from"))

@@ -153,3 +153,43 @@ def test_licences_are_found_and_inherited(spark):
         ("a/b/z.py", "Apache-2.0", None), ("top.py", "Apache-2.0", "LICENSE"), ("d/e.py", "Apache-2.0", "LICENSE"), (None, None, None),
     }
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_usual_licence_texts_are_told_apart(spark):
+    """Openings of the public licence texts, as they stand in source headers and licence files."""
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope"
+    )
+    bsd = (
+        "Copyright 2020 A. Author\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+    )
+    clause = (
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+        "   this software without specific prior written permission.\n"
+    )
+    isc = (
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.\n"
+    )
+    mit = (
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n"
+    )
+    apache = (
+        "/*\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License.\n"
+        " * You may obtain a copy of the License at\n *\n *     http://www.apache.org/licenses/LICENSE-2.0\n */"
+    )
+    title = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991\n\n"
+    expected = {
+        "a/gpl3.py": (gpl.format(3), "GPL-3.0-or-later"), "b/gpl2.py": (gpl.format(2), "GPL-2.0-or-later"), "c/COPYING": (title + gpl.format(2), "GPL-2.0-only"),
+        "d/isc.js": (isc, "ISC"), "e/tag.c": ("// SPDX-License-Identifier: MIT\nint a;", "MIT"), "f/tag.c": ("/* SPDX-License-Identifier: Zlib OR MIT */", "Zlib OR MIT"),
+        "g/two.txt": (bsd, "BSD-2-Clause"), "h/three.txt": (bsd + clause, "BSD-3-Clause"), "i/LICENSE": (mit, "MIT"), "j/apache.java": (apache, "Apache-2.0"),
+        "k/prose.txt": ("The software may be used by any person, and the name of the author is known.", None), "l/none.txt": (None, None),
+    }
+    prose = [(f"z/{i}.txt", f"Chapter {i} is about version {i % 4} of a plan to use the garden.") for i in range(40)]
+    files = spark.createDataFrame([(path, text) for path, (text, _) in expected.items()] + prose, "path string, text string")
+    found = {row["path"]: row["license"] for row in scan_licenses(files).collect()}
+    assert found == {path: name for path, (_, name) in expected.items()} | {path: None for path, _ in prose}
