@@ -1,15 +1,17 @@
 """Removal of lines that many documents repeat, decided from hashes alone.
 
 Lines are compared by a key: stripped of ASCII white space, with A-Z in lower case. Only
-the keys' 128-bit hashes travel. They are partitioned by ranges of hash and document, so even
-a line that stands in a third of all documents is spread over several tasks. What
-comes back for a document is a sparse bitmap of the lines to drop, in words of 64 lines;
-lines of words that it lacks are all kept. All work is in DataFrame functions.
+the keys' 128-bit hashes travel. They are partitioned by ranges of hash and document and sorted
+by hash, document and position, so even a line that stands in a third of all documents is spread
+over several tasks. Each task streams through its range, takes a line's first occurrence in each document and
+sums these up to one row for each hash; only such rows meet those of other ranges. What comes back for
+a document is a sparse bitmap of the lines to keep, in words of 64 lines; lines of words that it lacks
+are all kept. All work is in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAST_CHARS = 40
@@ -24,15 +26,22 @@ def line_key(line: Column) -> Column:
     return F.when(plain, F.lower(inner)).otherwise(F.translate(inner, UPPER, LOWER))
 
 
+def first_occurrences(spots: DataFrame) -> DataFrame:
+    """The first line of each hash in each document, from ranges that are sorted by hash, document and position."""
+    ranges = spots.repartitionByRange("hash", "check", "doc_id").sortWithinPartitions("hash", "check", "doc_id", "line")
+    lines = Window.partitionBy("hash", "check", "doc_id").orderBy("line")
+    return ranges.withColumn("nth", F.row_number().over(lines)).where("nth = 1").drop("nth")
+
+
 def repeated_line_bitmaps(
     documents: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS
 ) -> DataFrame:
-    """Which lines of each text to drop.
+    """Which lines of each text to keep.
 
     A key of at least ``least_chars`` characters that stands in at least ``least_documents``
     documents loses all its lines, except those in the largest ``doc_id`` that holds it.
 
-    Returns ``doc_id, text_hash, dropped, n_dropped`` for texts with lines to drop: ``dropped`` maps
+    Returns ``doc_id, text_hash, kept, n_dropped`` for texts with lines to drop: ``kept`` maps
     a word's number to its bits, of which bit i stands for line ``64 * word + i``. ``text_hash`` tells apart
     texts that share a ``doc_id``. Rows with a null ``doc_id`` are neither counted nor changed.
     """
@@ -44,9 +53,9 @@ def repeated_line_bitmaps(
         "doc_id", "text_hash", "line", F.xxhash64("value").alias("hash"), F.xxhash64(F.lit(1), "value").alias("check")
     ).checkpoint()
     repeated = (
-        spots.repartitionByRange("hash", "check", "doc_id")
+        first_occurrences(spots)
         .groupBy("hash", "check")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= least_documents)
         .checkpoint()  # stored, so that the join below can be split where a third of all documents have one line
     )
@@ -54,11 +63,11 @@ def repeated_line_bitmaps(
         spots.join(repeated, ["hash", "check"])
         .where("doc_id < keeper")
         .groupBy("doc_id", "text_hash", F.expr("line div 64").cast("int").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, line % 64))").alias("bits"))
+        .agg(F.expr("~bit_or(shiftleft(1L, line % 64))").alias("bits"))
     )
     return words.groupBy("doc_id", "text_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"),
-        F.sum(F.bit_count("bits")).alias("n_dropped"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("kept"),
+        F.sum(64 - F.bit_count("bits")).alias("n_dropped"),
     )
 
 
@@ -71,9 +80,9 @@ def without_repeated_lines(
     :func:`repeated_line_bitmaps` for what is dropped.
     """
     bitmaps = repeated_line_bitmaps(documents, least_chars, least_documents).withColumnsRenamed(
-        {"doc_id": "_doc_id", "text_hash": "_text_hash", "dropped": "_dropped", "n_dropped": "_n_dropped"}
+        {"doc_id": "_doc_id", "text_hash": "_text_hash", "kept": "_kept", "n_dropped": "_n_dropped"}
     )
-    kept = "array_join(filter(split(text, '\\n'), (line, i) -> getbit(coalesce(_dropped[i div 64], 0L), i % 64) = 0), '\\n')"
+    kept = "array_join(filter(split(text, '\\n'), (line, i) -> getbit(coalesce(_kept[i div 64], -1L), i % 64) = 1), '\\n')"
     return (
         documents.withColumn("_hash", F.xxhash64("text"))
         .join(bitmaps, F.expr("doc_id = _doc_id and _hash = _text_hash"), "left")
@@ -81,7 +90,7 @@ def without_repeated_lines(
             {
                 "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(1)).cast("long"),
                 "n_dropped": F.coalesce("_n_dropped", F.lit(0)).cast("long"),
-                "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.expr(kept)),
+                "text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.expr(kept)),
             }
         )
         .drop("_hash", *bitmaps.columns)

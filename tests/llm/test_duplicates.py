@@ -1,7 +1,9 @@
 """Near duplicates of texts, lines and vectors against brute force."""
 
+import collections
 import hashlib
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import xxhash
 from ledgerline.llm import buckets
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.embedding_dedup import near_duplicate_vectors
-from ledgerline.llm.line_dedup import without_repeated_lines
+from ledgerline.llm.line_dedup import first_occurrences, without_repeated_lines
 from ledgerline.llm.simhash import drop_near_duplicates, fingerprint_keys, link_fingerprints, near_duplicates, text_fingerprint
 
 
@@ -112,6 +114,31 @@ def test_repeated_lines_go_from_all_but_the_largest_id(spark):
     assert without_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Random texts over few lines, one of which stands in almost all of them, often more than once."""
+    draw = random.Random(5)
+    common = "this line is found in nearly every document of the corpus"
+    pool = [f"line number {n} of a pool that the documents draw their text from" for n in range(60)] + ["short"]
+    texts = {i: [common] * draw.randrange(3) + draw.choices(pool, k=draw.randrange(150 if i % 9 == 0 else 6)) for i in range(300)}
+    for lines in texts.values():
+        draw.shuffle(lines)
+    holders = collections.defaultdict(set)
+    for i, lines in texts.items():
+        for line in lines:
+            holders[line].add(i)
+    gone = lambda line, i: len(line) >= 40 and len(holders[line]) >= 5 and i != max(holders[line])
+    expected = {i: "\n".join(line for line in lines if not gone(line, i)) for i, lines in texts.items()}
+    documents = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    assert {row["doc_id"]: row["text"] for row in without_repeated_lines(documents).collect()} == expected
+
+
+def test_lines_are_sorted_once_and_only_sums_leave_their_range(spark):
+    spots = spark.range(1000).selectExpr("id div 3 as doc_id", "id % 3 as line", "id % 7 as hash", "id % 7 as check")
+    plan = first_occurrences(spots)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Sort [") == 1
+
+
 def test_lines_beyond_the_first_word_of_a_bitmap(spark):
     shared = "this line stands in five of the documents, far down"
     text = "\n".join(f"{i}" for i in range(150))
