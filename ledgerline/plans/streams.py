@@ -11,7 +11,9 @@ stream.
 
 from __future__ import annotations
 
+import random
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ from ledgerline.plans import (
     stock,
     traffic,
 )
+from ledgerline.plans.stream_parameters import drawn_parameters
+from ledgerline.sources import Warehouse
 
 # Template order of the first query stream.
 FIRST_STREAM = (
@@ -151,15 +155,27 @@ TEMPLATES = {
 STREAM_SCHEMA = "position int, template string, analysis string, rows bigint, seconds double, error string"
 
 
+def stream_order(number: int) -> tuple[str, ...]:
+    """The order of the templates in a numbered stream."""
+    if number == 0:
+        return FIRST_STREAM
+    return tuple(random.Random(number).sample(FIRST_STREAM, len(FIRST_STREAM)))
+
+
 def run_query_stream(
-    spark: SparkSession, source, order=FIRST_STREAM, parameters: dict | None = None
+    spark: SparkSession, source, number: int = 0, order: Sequence[str] | None = None, parameters: dict | None = None
 ) -> DataFrame:
-    """Run the analyses of ``order`` against ``source`` one after another.
+    """Run the analyses of stream ``number`` against ``source`` one after another.
 
-    ``parameters`` maps an analysis name to keyword arguments that replace its
-    defaults (a stream's substituted values).
+    Stream 0 has the parameters that the analyses declare; any other number stands for an order and
+    parameters of its own, which are the same in every run over the same data. ``order`` replaces the stream's order, and
+    ``parameters`` maps an analysis name to keyword arguments that replace the stream's.
     """
-    parameters = parameters or {}
+    order = order or stream_order(number)
+    chosen = {template: TEMPLATES[template] for template in order}
+    drawn = drawn_parameters(Warehouse(spark, source), number, chosen) if number else {}
+    given = parameters or {}
+    parameters = {name: drawn.get(name, {}) | given.get(name, {}) for name in {*drawn, *given}}
     report = []
     position = 0
     for template in order:

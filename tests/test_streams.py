@@ -1,6 +1,8 @@
 """A query stream runs its templates in order and reports each statement."""
 
-from ledgerline.plans.streams import FIRST_STREAM, TEMPLATES, run_query_stream
+from ledgerline.plans.stream_parameters import drawn_parameters
+from ledgerline.plans.streams import FIRST_STREAM, TEMPLATES, run_query_stream, stream_order
+from ledgerline.sources import Warehouse
 
 
 def test_first_stream_covers_every_template_once():
@@ -18,3 +20,23 @@ def test_stream_report_lists_statements_in_order(spark, sf001):
     ]
     assert rows[0].rows == 100 and rows[0].error is None
     assert rows[3].error is not None  # the delivered data set has no demographics table
+
+
+def test_a_number_stands_for_an_order_and_existing_values(spark, sf001):
+    assert stream_order(0) == FIRST_STREAM
+    assert stream_order(3) == stream_order(3) != stream_order(4) and set(stream_order(3)) == set(TEMPLATES)
+    wh = Warehouse(spark, sf001)
+    drawn = drawn_parameters(wh, 3, TEMPLATES)
+    assert drawn == drawn_parameters(wh, 3, TEMPLATES) != drawn_parameters(wh, 4, TEMPLATES)
+    assert drawn["cross_channel_rollup"]["year"] == drawn["cross_channel_week"]["year"]
+    assert len(drawn["web_revenue_share"]["categories"]) == 3
+    categories = {row[0] for row in wh["item"].select("i_category").distinct().collect()}
+    assert set(drawn["web_revenue_share"]["categories"]) <= categories
+    assert "category" not in drawn["follow_on_segments"]
+
+
+def test_numbered_stream_runs_and_given_parameters_win(spark, sf001):
+    given = {"category_revenue": {"year": 1890}}
+    rows = run_query_stream(spark, sf001, 3, order=("42", "12", "43"), parameters=given).collect()
+    assert [row.error for row in rows] == [None] * 3
+    assert rows[0].rows == 0 and rows[1].rows > 0
