@@ -7,6 +7,7 @@ was stopped half-way is finished by the next one, and none of the held lines are
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from ledgerline.channels import CHANNELS
 from ledgerline.schema import PARTITION_KEYS, PRIMARY_KEYS, schema_of
 from ledgerline.sources.files import exists, mark
 
-ROWS_PER_FILE = 2_000_000
+# A task holds its lines in memory to find copies and to order them by day, at about 1 KB each.
+ROWS_PER_FILE = 250_000
 APPLIED = "_APPLIED"
 
 
@@ -36,14 +38,16 @@ def once_by_day(lines: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE
     """One line of each key, dealt so that a day is written by as many tasks as it fills files.
 
     Lines with equal keys are copies and have the same day. Days are counted first: those without a date hold a
-    few hundredths of all lines and would otherwise end up in one task.
+    few hundredths of all lines and would otherwise end up in one task. There are as many tasks as all lines fill
+    files, so that each needs the same memory however many lines there are.
     """
     day = PARTITION_KEYS[table]
+    tasks = max(math.ceil(lines.count() / rows_per_file), lines.sparkSession.sparkContext.defaultParallelism)
     files = lines.groupBy(F.col(day).alias("__day")).agg(F.ceil(F.count("*") / rows_per_file).alias("__files"))
     slot = F.pmod(F.xxhash64(*PRIMARY_KEYS[table]), F.col("__files"))
     # At most one row for each day of the calendar.
     sized = lines.join(F.broadcast(files), F.col(day).eqNullSafe(F.col("__day"))).withColumn("__slot", slot)
-    once = sized.repartition(day, "__slot").dropDuplicates([day, "__slot", *PRIMARY_KEYS[table]])
+    once = sized.repartition(tasks, day, "__slot").dropDuplicates([day, "__slot", *PRIMARY_KEYS[table]])
     return once.select(day_last(table).names)
 
 

@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import build, constraints, deliveries
 from ledgerline.schema import schema_of
@@ -43,6 +44,13 @@ def test_a_delivery_rewrites_only_its_days_and_counts_lines_once(spark, scratch)
     assert deliveries.merge_delivery(frame(spark, "store_sales", []), scratch, "store_sales") == []
 
 
+def test_more_lines_get_more_tasks(spark):
+    rows = [line(n, n, n % 100 if n % 5 else None) for n in range(2500)]
+    once = deliveries.once_by_day(frame(spark, "store_sales", rows + rows), "store_sales", rows_per_file=50)
+    counts = [row["count"] for row in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 2500 and max(counts) <= 150
+
+
 def test_a_merge_that_was_stopped_is_finished_by_the_next(spark, scratch):
     """The stop is made up: the new contents of a day are written, and the old ones are gone."""
     deliveries.hold_by_day(frame(spark, "store_sales", [line(1, 1, 10), line(2, 2, 11)]), scratch, "store_sales")
