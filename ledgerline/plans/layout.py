@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerline.session import work_root
+from ledgerline.channels import CHANNELS
+from ledgerline.session import settings, work_root
 from ledgerline.schema import CLUSTER_KEYS, CORE_TABLES, PARTITION_KEYS, schema_of
 from ledgerline.sources import Warehouse
 from ledgerline.sources.text import register_text_tables
@@ -88,6 +89,25 @@ def partitioned_fact(df: DataFrame, date_key: str) -> DataFrame:
     return df.select(*others, date_key).hint("rebalance", date_key)
 
 
+def facts_by_day(wh: Warehouse, folder: str, least_rows: int = 2_000_000) -> Warehouse:
+    """The data set with its sales and inventory copied to ``folder`` in one partition per date, for many analyses in a row.
+
+    An analysis that joins these facts with some dates then reads those dates only. Rows, columns and types stay as they
+    were. Tables of fewer than ``least_rows`` rows aren't copied: reading them whole is quicker than opening a file per date.
+    """
+    keys = {c.sales_table: PARTITION_KEYS[c.sales_table] for c in CHANNELS} | {"inventory": CLUSTER_KEYS["inventory"]}
+    # By default every folder is listed in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * wh.spark.sparkContext.defaultParallelism)}
+    copies = {}
+    for table, key in keys.items():
+        if wh.has(table) and wh[table].count() >= least_rows:
+            rows, path = wh[table], f"{folder}/{table}"
+            partitioned_fact(rows, key).write.partitionBy(key).parquet(path)
+            with settings(wh.spark, listing):
+                copies[table] = wh.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return wh.with_tables(**copies)
+
+
 def load_partitioned_facts(
     spark: SparkSession,
     source: str,

@@ -38,8 +38,10 @@ from ledgerline.plans import (
     stock,
     traffic,
 )
+from ledgerline.plans.layout import facts_by_day
 from ledgerline.plans.stream_parameters import drawn_parameters
 from ledgerline.sources import Warehouse
+from ledgerline.sources.scratch import scratch_folder
 
 # Template order of the first query stream.
 FIRST_STREAM = (
@@ -170,21 +172,23 @@ def run_query_stream(
     Stream 0 has the parameters that the analyses declare; any other number stands for an order and
     parameters of its own, which are the same in every run over the same data. ``order`` replaces the stream's order, and
     ``parameters`` maps an analysis name to keyword arguments that replace the stream's.
+
+    Large facts are first copied by date, so that each analysis reads only the days it asks about.
     """
     order = order or stream_order(number)
     chosen = {template: TEMPLATES[template] for template in order}
     drawn = drawn_parameters(Warehouse(spark, source), number, chosen) if number else {}
     given = parameters or {}
     parameters = {name: drawn.get(name, {}) | given.get(name, {}) for name in {*drawn, *given}}
+    jobs = [(template, job) for template in order for job in TEMPLATES[template]]
     report = []
-    position = 0
-    for template in order:
-        for job in TEMPLATES[template]:
-            position += 1
+    with scratch_folder(spark, "stream") as folder:
+        wh = facts_by_day(Warehouse(spark, source), folder)
+        for position, (template, job) in enumerate(jobs, 1):
             start = time.perf_counter()
             try:
                 counted = Observation()
-                result = job(spark, source, **parameters.get(job.__name__, {})).observe(counted, F.count(F.lit(1)).alias("rows"))
+                result = job(spark, wh, **parameters.get(job.__name__, {})).observe(counted, F.count(F.lit(1)).alias("rows"))
                 result.write.format("noop").mode("overwrite").save()  # computes every column, unlike a count
                 rows, error = counted.get["rows"], None
             except Exception as exc:

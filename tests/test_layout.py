@@ -8,7 +8,7 @@ from ledgerline.plans import layout
 from ledgerline.schema import PARTITION_KEYS, schema_of
 from ledgerline.sources import Warehouse
 from ledgerline.sources.text import parse_delimited_lines, read_text_table
-from tests.builders import write_warehouse
+from tests.builders import calendar, write_warehouse
 
 
 def _bag(df):
@@ -113,3 +113,19 @@ def test_loads_run_again_over_what_a_stopped_run_left(spark, sf001, scratch):
         for _ in range(2):
             load(spark, sf001, database=f"rerun_{number}", location=folder, tables=(table,))
             assert spark.table(f"rerun_{number}.{table}").count() == Warehouse(spark, sf001)[table].count()
+
+
+def test_facts_by_day_hold_the_same_rows_and_are_read_for_the_dates_asked_about(spark, scratch):
+    days = calendar("2001-01-01", "2001-01-06")
+    sales = [{"ss_sold_date_sk": day["d_date_sk"], "ss_item_sk": n, "ss_ticket_number": n} for n, day in enumerate(days)]
+    sales += [{"ss_item_sk": 9, "ss_ticket_number": 9}] * 2  # no date, delivered twice
+    stock = [{"inv_date_sk": days[0]["d_date_sk"], "inv_item_sk": 1, "inv_warehouse_sk": 1, "inv_quantity_on_hand": 5}]
+    wh = Warehouse(spark, write_warehouse(spark, f"{scratch}/src", {"date_dim": days, "store_sales": sales, "inventory": stock}))
+    copy = layout.facts_by_day(wh, f"{scratch}/by_day", least_rows=2)
+    assert copy["store_sales"].schema == wh["store_sales"].schema and _bag(copy["store_sales"]) == _bag(wh["store_sales"])
+    assert sorted(os.listdir(f"{scratch}/by_day")) == ["store_sales"]  # the other facts are too small
+    assert _bag(copy["inventory"]) == _bag(wh["inventory"])
+    wanted = wh["date_dim"].filter(F.col("d_dom") == 3).select("d_date_sk")
+    found = copy["store_sales"].join(wanted, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+    assert [row.ss_item_sk for row in found.collect()] == [2]
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,11 @@
 """A query stream runs its templates in order and reports each statement."""
 
+from ledgerline.plans import streams
+from ledgerline.plans.layout import facts_by_day
 from ledgerline.plans.stream_parameters import drawn_parameters
 from ledgerline.plans.streams import FIRST_STREAM, TEMPLATES, run_query_stream, stream_order
 from ledgerline.sources import Warehouse
+from ledgerline.sources.files import exists
 
 
 def test_first_stream_covers_every_template_once():
@@ -40,3 +43,18 @@ def test_numbered_stream_runs_and_given_parameters_win(spark, sf001):
     rows = run_query_stream(spark, sf001, 3, order=("42", "12", "43"), parameters=given).collect()
     assert [row.error for row in rows] == [None] * 3
     assert rows[0].rows == 0 and rows[1].rows > 0
+
+
+def test_stream_reads_facts_by_day_and_leaves_no_copy(spark, sf001, monkeypatch):
+    order = ("42", "21", "97", "76")
+    whole = run_query_stream(spark, sf001, order=order).collect()
+    copied = []
+
+    def all_by_day(wh, folder):
+        copied.append(folder)
+        return facts_by_day(wh, folder, least_rows=1)
+
+    monkeypatch.setattr(streams, "facts_by_day", all_by_day)
+    by_day = run_query_stream(spark, sf001, order=order).collect()
+    assert [(row.analysis, row.rows, row.error) for row in by_day] == [(row.analysis, row.rows, None) for row in whole]
+    assert len(copied) == 1 and not exists(spark, copied[0])
